@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipwise.operators import features as feat
+from tipwise.operators import labels as labels_ops
+from tipwise.operators import metrics
 from tipwise.operators import rates
 from tipwise.plans.tables import Inputs
 from tipwise.sources import inputs as src
@@ -215,3 +217,32 @@ def busy_day_labelled_orders(spark: SparkSession, data_dir: str, min_orders: int
 def department_monthly_tip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     return rates.department_monthly_tip_rate(t.labelled, t.lines)
+
+
+# ---------------------------------------------------------------- label histories and scores
+
+def user_tip_lags(spark: SparkSession, data_dir: str, n_lags: int = 10) -> DataFrame:
+    return labels_ops.user_tip_lags(Inputs(spark, data_dir).labelled, n_lags)
+
+
+def lagged_tip_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Inputs(spark, data_dir)
+    return labels_ops.lagged_tip_features(rates.orders_with_labels(t.orders, t.labels, unlabelled_as_false=False))
+
+
+def tip_transition_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labels_ops.tip_transition_table(labels_ops.user_tip_lags(Inputs(spark, data_dir).labelled, 2))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report of the previous-label stand-in predictor."""
+    return metrics.classification_report(labels_ops.previous_label_predictions(Inputs(spark, data_dir).labelled))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.confusion_matrix(labels_ops.previous_label_predictions(Inputs(spark, data_dir).labelled))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC of the earlier-tipped-share stand-in score."""
+    return metrics.roc_auc(labels_ops.earlier_tip_share(Inputs(spark, data_dir).labelled))
