@@ -188,7 +188,7 @@ def _order_rate(per_block: DataFrame, ctx_orders: DataFrame, out_col: str, defau
 
 
 def running_tip_rate(ctx: DataFrame, keys: Sequence[str], out_col: str, default: float = DEFAULT_TIP_RATE,
-                     bucket: str = "H") -> DataFrame:
+                     bucket: str = "D") -> DataFrame:
     """Per order: mean over its lines of the tipped share of earlier lines of the same key.
 
     Within a key, lines are ordered by (order_date, order_id, add_to_cart_order,
@@ -201,7 +201,8 @@ def running_tip_rate(ctx: DataFrame, keys: Sequence[str], out_col: str, default:
     tipped before the block, its j-th line (j = 0..k-1) has rate
     (S + j*y) / (C + j). C and S come from two-level running sums over
     (key, time bucket), so a key holding a third of all lines is still spread
-    over many tasks.
+    over many tasks. A (key, day) slice holds at most one day of one key, a
+    bounded share of the data whatever its size; ``bucket="H"`` splits finer.
     """
     kcols = list(keys)
     keyed = ctx.filter(F.lit(True) if not kcols else
@@ -224,7 +225,7 @@ def running_tip_rate(ctx: DataFrame, keys: Sequence[str], out_col: str, default:
 
 
 def strict_running_tip_rate(ctx: DataFrame, keys: Sequence[str], out_col: str,
-                            default: float = DEFAULT_TIP_RATE, bucket: str = "H") -> DataFrame:
+                            default: float = DEFAULT_TIP_RATE, bucket: str = "D") -> DataFrame:
     """Leak-free variant: the prior rate of a line counts only lines of strictly earlier order times.
 
     Lines of the same order, and of other orders placed in the same second,
@@ -256,7 +257,7 @@ def order_aisle_tip_rate(ctx: DataFrame) -> DataFrame:
 
 
 def user_product_tip_prob(ctx: DataFrame) -> DataFrame:
-    return running_tip_rate(ctx, ["user_id", "product_id"], "user_product_tip_prob", bucket="D")
+    return running_tip_rate(ctx, ["user_id", "product_id"], "user_product_tip_prob")
 
 
 def order_dept_tip_rate_strict(ctx: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipwise.operators import features as feat
-from tipwise.plans.tables import Inputs
+from tipwise.plans.tables import Inputs, StagedInputs
 from tipwise.sources.schemas import DEFAULT_TIP_RATE, FEATURE_COLUMNS
 
 
@@ -53,7 +53,7 @@ def feature_table(t: Inputs) -> DataFrame:
 
 
 def all_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_table(Inputs(spark, data_dir))
+    return feature_table(StagedInputs(Inputs(spark, data_dir)))
 
 
 def check_grain(features: DataFrame, orders: DataFrame) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tipwise.operators import autocorr, labels as labels_ops, metrics, models, rates, series
 from tipwise.plans.features import feature_table
 from tipwise.plans.series_reports import residual_daily_series
-from tipwise.plans.tables import Inputs
+from tipwise.plans.tables import Inputs, StagedInputs
 from tipwise.session import new_run_dir
 from tipwise.sources.schemas import FEATURE_COLUMNS
 
@@ -37,7 +37,7 @@ def materialise(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
 def run_forest(spark: SparkSession, data_dir: str, features: DataFrame | None = None, **forest_args) -> ForestRun:
     """Train the forest on the training side of the holdout split and score the test side."""
     t = Inputs(spark, data_dir)
-    feats = features if features is not None else materialise(feature_table(t), spark, "features")
+    feats = features if features is not None else materialise(feature_table(StagedInputs(t)), spark, "features")
     frame = models.as_training_frame(feats.filter(F.col("tip").isNotNull()), FEATURE_COLUMNS)
     split = models.holdout_split(frame)
     train = split.filter(~F.col("is_test"))
@@ -80,10 +80,16 @@ def _fit_report(frame: DataFrame, feature_cols: list[str], n_lags: int) -> DataF
                       "accuracy", auc.select("auc").scalar().alias("auc"))
 
 
-def _lag_frame(t: Inputs, p: int, extra=()) -> DataFrame:
-    lags = labels_ops.user_tip_lags(t.labelled, p)
-    cols = [F.col(f"tip_{i}").cast("double").alias(f"lag_{i}") for i in range(1, p + 1)]
-    frame = lags.select(*cols, *extra, F.col("tip").cast("double").alias("label"))
+def _lag_table(spark: SparkSession, t: Inputs, max_lag: int) -> DataFrame:
+    """Labelled orders with their previous ``max_lag`` labels as 1/0, written once for all model orders."""
+    lags = labels_ops.user_tip_lags(t.labelled, max_lag)
+    cols = [F.col(f"tip_{i}").cast("double").alias(f"lag_{i}") for i in range(1, max_lag + 1)]
+    return materialise(lags.select("order_date", *cols, F.col("tip").cast("double").alias("label")), spark, "ar-lags")
+
+
+def _lag_frame(table: DataFrame, p: int, extra=()) -> DataFrame:
+    """Rows with all of lags 1..p present."""
+    frame = table.select(*[f"lag_{i}" for i in range(1, p + 1)], *extra, "label")
     return frame.na.drop(subset=[f"lag_{i}" for i in range(1, p + 1)])
 
 
@@ -91,9 +97,10 @@ def ar_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample accuracy and AUC of logistic models on 1, 2 and P previous labels."""
     t = Inputs(spark, data_dir)
     orders = sorted({1, 2, _ar_order(t)})
+    table = _lag_table(spark, t, max(orders))
     parts = []
     for p in orders:
-        rep = _fit_report(_lag_frame(t, p), [f"lag_{i}" for i in range(1, p + 1)], p)
+        rep = _fit_report(_lag_frame(table, p), [f"lag_{i}" for i in range(1, p + 1)], p)
         if rep is not None:
             parts.append(rep)
     if not parts:
@@ -109,7 +116,7 @@ def ar_logit_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     p = _ar_order(t)
     indicators = models.calendar_indicators("order_date")
-    frame = _lag_frame(t, p, extra=indicators)
+    frame = _lag_frame(_lag_table(spark, t, p), p, extra=indicators)
     cols = [f"lag_{i}" for i in range(1, p + 1)] + [f"wd_{i}" for i in range(7)] + [f"hour_{h}" for h in range(24)]
     rep = _fit_report(frame, cols, p)
     if rep is None:
