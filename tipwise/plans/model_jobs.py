@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 from tipwise.operators import autocorr, labels as labels_ops, metrics, models, rates, series
 from tipwise.plans.features import feature_table
 from tipwise.plans.series_reports import residual_daily_series
-from tipwise.plans.tables import Inputs, StagedInputs
+from tipwise.plans.tables import Inputs
 from tipwise.session import new_run_dir
 from tipwise.sources.schemas import FEATURE_COLUMNS
 
+log = logging.getLogger("tipwise.models")
+
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 80/20 split of the labelled valid orders by a hash of order_id."""
@@ -37,7 +40,7 @@ def materialise(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
 def run_forest(spark: SparkSession, data_dir: str, features: DataFrame | None = None, **forest_args) -> ForestRun:
     """Train the forest on the training side of the holdout split and score the test side."""
     t = Inputs(spark, data_dir)
-    feats = features if features is not None else materialise(feature_table(StagedInputs(t)), spark, "features")
+    feats = features if features is not None else materialise(feature_table(t), spark, "features")
     frame = models.as_training_frame(feats.filter(F.col("tip").isNotNull()), FEATURE_COLUMNS)
     split = models.holdout_split(frame)
     train = split.filter(~F.col("is_test"))
@@ -187,6 +190,21 @@ def impute_labels(spark: SparkSession, data_dir: str) -> Imputation:
     return Imputation(table, fit, p)
 
 
+def write_imputed_labels(spark: SparkSession, data_dir: str, out_dir: str) -> Imputation:
+    """Impute, then write the patched label table and the model's in-sample fit report under ``out_dir``."""
+    imp = impute_labels(spark, data_dir)
+    imp.table.write.mode("overwrite").parquet(f"{out_dir}/labels")
+    imp.fit_report.write.mode("overwrite").parquet(f"{out_dir}/fit_report")
+    fit = spark.read.parquet(f"{out_dir}/fit_report").first()
+    log.info("label imputation: %d lags, %d rows, in-sample accuracy %.4f, auc %s",
+             fit["n_lags"], fit["n_rows"], fit["accuracy"], fit["auc"])
+    return Imputation(spark.read.parquet(f"{out_dir}/labels"), spark.read.parquet(f"{out_dir}/fit_report"), imp.n_lags)
+
+
 def label_imputation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid order with its own label or the imputed one, and the imputed probability."""
-    return impute_labels(spark, data_dir).table
+    """Every valid order with its own label or the imputed one, and the imputed probability.
+
+    The patched table and the fit report are written to a fresh folder under
+    the shared scratch root; the returned table is read back from it.
+    """
+    return write_imputed_labels(spark, data_dir, new_run_dir(spark, "label-imputation")).table

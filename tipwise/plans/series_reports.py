@@ -99,6 +99,14 @@ def sarima_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("time_period", F.col("tip_percentage").alias("actual"), "forecast"))
 
 
+def sarima_backtest_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE of the seasonal ARIMA backtest beside the last-value RMSE over the same test days."""
+    bt = sarima_backtest(spark, data_dir)
+    naive = forecast_rmse(spark, data_dir)
+    return (metrics.rmse(bt, "actual", "forecast").withColumnRenamed("rmse", "sarima_rmse")
+            .select("n_test", "sarima_rmse", naive.select("rmse").scalar().alias("last_value_rmse")))
+
+
 def department_tip_share_forecast(spark: SparkSession, data_dir: str, min_days: int = 56,
                                   steps: int = 28) -> DataFrame:
     """Daily tipped share per department with a 28-day weekly seasonal ARIMA forecast each.

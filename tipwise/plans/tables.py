@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tipwise.operators import features as feat
 from tipwise.operators import rates
-from tipwise.session import new_run_dir
 from tipwise.sources import inputs
 
 
@@ -86,37 +85,3 @@ class Inputs:
     def median_gap(self) -> DataFrame:
         return feat.median_gap(self.gaps)
 
-
-class StagedInputs(Inputs):
-    """Inputs whose conformed orders, labels and line context are written once to the
-    shared scratch folder and read back, so jobs with many consumers (the feature
-    table, model training) scan them instead of re-deriving them per consumer.
-    """
-
-    def __init__(self, source: Inputs):
-        super().__init__(source.spark, source.data_dir, source.fmt)
-        root = new_run_dir(self.spark, "staged-inputs")
-        source.orders.write.mode("overwrite").parquet(f"{root}/orders")
-        source.labels.write.mode("overwrite").parquet(f"{root}/labels")
-        source.line_context.write.mode("overwrite").parquet(f"{root}/line_context")
-        self.root = root
-        self._source = source
-
-    @cached_property
-    def orders_conformed(self) -> inputs.Conformed:
-        valid = self.spark.read.parquet(f"{self.root}/orders")
-        return inputs.Conformed(valid, self._source.orders_conformed.rejected)
-
-    @cached_property
-    def labels_conformed(self) -> inputs.Conformed:
-        valid = self.spark.read.parquet(f"{self.root}/labels")
-        return inputs.Conformed(valid, self._source.labels_conformed.rejected)
-
-    @cached_property
-    def line_context(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/line_context")
-
-    @cached_property
-    def lines_conformed(self) -> inputs.Conformed:
-        cols = [f.name for f in self.lines_in.schema.fields]
-        return inputs.Conformed(self.line_context.select(*cols), self._source.lines_conformed.rejected)

@@ -61,6 +61,11 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str
                     text = F.lower(F.trim(src))
                     cast = (F.when(text.isin("true", "1", "1.0"), F.lit(True))
                             .when(text.isin("false", "0", "0.0"), F.lit(False)))
+                elif isinstance(field.dataType, (T.LongType, T.IntegerType)):
+                    # Exports of nullable integer columns often write 101267.0.
+                    as_double = src.try_cast("double")
+                    integral = F.when(as_double == F.floor(as_double), as_double.try_cast(field.dataType))
+                    cast = F.coalesce(src.try_cast(field.dataType), integral)
                 else:
                     cast = src.try_cast(field.dataType)
             else:
