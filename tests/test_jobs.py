@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -83,3 +85,43 @@ def test_validation_fails_on_missing_column(spark, sf001):
         pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
     with pytest.raises(ValueError, match="tip_labels.tip"):
         jobs.validate_inputs(spark, folder)
+
+
+def test_label_imputation_keeps_labels_and_scores_every_unlabelled_order(spark, sf001):
+    out = tempfile.mkdtemp(prefix="imputed-")
+    imp = model_jobs.write_imputed_labels(spark, sf001, out)
+    table = imp.table
+    labels = {r["order_id"]: r["tip"] for r in reports.conform_labels(spark, sf001).collect()}
+    rows = table.collect()
+    assert len(rows) == reports.conform_orders(spark, sf001).count() == len({r["order_id"] for r in rows})
+    for r in rows:
+        if r["order_id"] in labels:
+            assert r["tip"] == labels[r["order_id"]] and r["tip_proba"] is None
+        else:
+            assert 0.0 <= r["tip_proba"] <= 1.0 and r["tip"] == (r["tip_proba"] >= 0.5)
+    fit = imp.fit_report.first()
+    assert fit["n_lags"] == imp.n_lags >= 1 and 0.0 <= fit["accuracy"] <= 1.0
+
+
+def test_hourly_stream_counts_late_rows_and_repeats_once(spark, odd_dir):
+    src = pq.read_table(os.path.join(odd_dir, "basket_orders.parquet"))
+    folder = tempfile.mkdtemp(prefix="late-src-")
+    target = tempfile.mkdtemp(prefix="late-out-")
+    # Rows are held back and sent after newer ones (up to three days late), and some rows are sent twice.
+    dates = src.column("order_date").to_numpy(zero_copy_only=False)
+    newest = np.nanmax(dates)
+    late = (dates > newest - np.timedelta64(3, "D")) & (dates <= newest - np.timedelta64(12, "h"))
+    rng = np.random.default_rng(3)
+    repeats = rng.choice(src.num_rows, size=src.num_rows // 20, replace=False)
+    parts = [src.filter(pa.array(~late)), src.filter(pa.array(late)), src.take(pa.array(repeats))]
+    for i, part in enumerate(parts):
+        pq.write_table(part, os.path.join(folder, f"part-{i}.parquet"))
+    labels = reports.conform_labels(spark, odd_dir)
+    for _ in range(2):
+        table = stream.hourly_share_stream(spark, folder, labels, target, max_files_per_trigger=1)
+    got = stream.latest_hourly(spark, table)
+    want = (series_reports.hourly_tip_share(spark, odd_dir).filter(F.col("num_orders") > 0)
+            .select(F.col("ts").alias("hour_start"), "num_orders", "tip_share"))
+    a = sorted((r["hour_start"], r["num_orders"], round(r["tip_share"], 12)) for r in got.collect())
+    b = sorted((r["hour_start"], r["num_orders"], round(r["tip_share"], 12)) for r in want.collect())
+    assert a == b
