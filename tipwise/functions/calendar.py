@@ -91,12 +91,52 @@ PERIOD_STARTS = {
 }
 
 
+# Three-letter anchors of weekly periods (the weekday a week ends on), Monday first.
+WEEKDAY_ANCHORS = ["MON", "TUE", "WED", "THU", "FRI", "SAT", "SUN"]
+
+# Three-letter anchors of quarterly and yearly periods (the month a period ends in), January first.
+MONTH_ANCHORS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
+
+
+def _anchored_week_start(ts, end_day: int) -> Column:
+    """Start of the 7-day week that ends on weekday ``end_day`` (Monday = 0)."""
+    first = (end_day + 1) % 7
+    back = F.pmod(day_of_week(ts) - F.lit(first), F.lit(7))
+    return F.date_sub(F.to_date(_c(ts)), back).cast("timestamp_ntz")
+
+
+def _anchored_month_start(ts, end_month: int, length: int) -> Column:
+    """Start of the ``length``-month period whose last month is ``end_month`` (1-12)."""
+    first = end_month % 12 + 1
+    back = F.pmod(month_of_year(ts) - F.lit(first), F.lit(length))
+    return F.add_months(F.trunc(F.to_date(_c(ts)), "month"), -back).cast("timestamp_ntz")
+
+
 def period_start(ts, period: str) -> Column:
-    """Start of the period holding ``ts``; periods H, D, W (Monday), M, Q, Y."""
-    try:
-        return PERIOD_STARTS[period.upper()](ts)
-    except KeyError as exc:
-        raise ValueError(f"unsupported period {period!r}; use one of {sorted(PERIOD_STARTS)}") from exc
+    """Start of the period holding ``ts``.
+
+    Periods: H, D, W (Monday to Sunday), M, Q, Y (or A). Anchored forms name
+    the period's last unit: ``W-SAT`` is Sunday to Saturday, ``Q-MAR`` are
+    quarters ending in March, June, September and December, ``Y-JUN`` years
+    running July to June.
+    """
+    code = period.upper()
+    if code in PERIOD_STARTS:
+        return PERIOD_STARTS[code](ts)
+    base, _, anchor = code.partition("-")
+    if base == "W" and anchor in WEEKDAY_ANCHORS:
+        return _anchored_week_start(ts, WEEKDAY_ANCHORS.index(anchor))
+    if base == "Q" and anchor in MONTH_ANCHORS:
+        return _anchored_month_start(ts, MONTH_ANCHORS.index(anchor) + 1, 3)
+    if base in ("Y", "A") and anchor in MONTH_ANCHORS:
+        return _anchored_month_start(ts, MONTH_ANCHORS.index(anchor) + 1, 12)
+    raise ValueError(f"unsupported period {period!r}; use one of {sorted(PERIOD_STARTS)} or an anchored form")
+
+
+def period_label(ts, period: str) -> Column:
+    """Text label of the period holding ``ts``: its start as yyyy-MM-dd (with HH:00 for hours)."""
+    fmt = "yyyy-MM-dd HH:00" if period.upper() == "H" else "yyyy-MM-dd"
+    return F.date_format(period_start(ts, period), fmt)
 
 
 def elapsed_hours(start, end) -> Column:

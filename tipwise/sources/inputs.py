@@ -156,6 +156,20 @@ def required_column_report(spark: SparkSession, tables: dict[str, DataFrame],
     return out
 
 
+def require_columns(df: DataFrame, columns: list[str], non_empty: bool = False) -> DataFrame:
+    """Fail when ``df`` lacks a column; with ``non_empty`` also when it has no rows.
+
+    The column check is free; the emptiness check runs a job that stops at
+    the first row.
+    """
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError("missing required columns: " + ", ".join(missing))
+    if non_empty and df.isEmpty():
+        raise ValueError("the table has no rows")
+    return df
+
+
 def raise_on_invalid(report_rows: list) -> None:
     """Fail when a required column is absent or a table has no rows."""
     missing = [f"{r['table_name']}.{r['column_name']}" for r in report_rows if not r["present"]]
