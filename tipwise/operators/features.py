@@ -34,12 +34,15 @@ def lines_in_context(lines: DataFrame, orders: DataFrame, labels: DataFrame) ->
 
 # ---------------------------------------------------------------- basket
 
-def order_basket_stats(orders: DataFrame, lines: DataFrame, flag_department: str = ALCOHOL_DEPARTMENT) -> DataFrame:
+def order_basket_stats(orders: DataFrame, lines: DataFrame, flag_department: str = ALCOHOL_DEPARTMENT,
+                       with_line_count: bool = False) -> DataFrame:
     """Alcohol flag, product count, distinct departments and aisles, and their ratios.
 
     An order without lines gets NULL counts and ratios and a 0 alcohol flag.
+    ``with_line_count`` adds ``order_line_count`` (lines of any kind, NULL without lines).
     """
     per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("order_line_count"),
         F.max(F.when(F.col("department") == flag_department, 1).otherwise(0)).alias("order_has_alcohol"),
         F.count("product_id").alias("order_product_count"),
         F.count_distinct("department").alias("order_unique_dept_count"),
@@ -56,6 +59,7 @@ def order_basket_stats(orders: DataFrame, lines: DataFrame, flag_department: str
         .alias("order_unique_dept_ratio"),
         F.try_divide(F.col("order_unique_aisle_count").cast("double"), F.col("order_product_count"))
         .alias("order_unique_aisle_ratio"),
+        *([F.col("order_line_count").cast("bigint")] if with_line_count else []),
     )
 
 
@@ -179,16 +183,24 @@ def user_order_intervals(gaps: DataFrame, median_row: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- running tip rates
 
-def _order_rate(per_block: DataFrame, ctx_orders: DataFrame, out_col: str, default: float) -> DataFrame:
-    """Mean of per-line prior rates per order from block sums; default when none exists."""
-    per_order = per_block.groupBy("order_id").agg(F.sum("_rate_sum").alias("_s"), F.sum("_rate_n").alias("_n"))
-    return (ctx_orders.join(per_order, "order_id", "left")
+def _order_rate(per_block: DataFrame, ctx: DataFrame | None, out_col: str, default: float) -> DataFrame:
+    """Mean of per-line prior rates per order from block sums.
+
+    With ``ctx``, every order with lines gets a row (the default when no line
+    has a prior rate); without it, only orders with a defined rate are
+    returned and the caller places the default.
+    """
+    per_order = (per_block.groupBy("order_id").agg(F.sum("_rate_sum").alias("_s"), F.sum("_rate_n").alias("_n"))
+                 .filter(F.col("_n") > 0))
+    if ctx is None:
+        return per_order.select("order_id", (F.col("_s") / F.col("_n")).alias(out_col))
+    return (ctx.select("order_id").distinct().join(per_order, "order_id", "left")
             .select("order_id", F.when(F.col("_n") > 0, F.col("_s") / F.col("_n"))
                     .otherwise(F.lit(default)).alias(out_col)))
 
 
 def running_tip_rate(ctx: DataFrame, keys: Sequence[str], out_col: str, default: float = DEFAULT_TIP_RATE,
-                     bucket: str = "D") -> DataFrame:
+                     bucket: str = "D", every_order: bool = True) -> DataFrame:
     """Per order: mean over its lines of the tipped share of earlier lines of the same key.
 
     Within a key, lines are ordered by (order_date, order_id, add_to_cart_order,
@@ -220,12 +232,12 @@ def running_tip_rate(ctx: DataFrame, keys: Sequence[str], out_col: str, default:
         lambda acc, j: acc + F.when(c + j > 0, (s + j * y) / (c + j)).otherwise(F.lit(0.0)))
     rate_n = F.col("_k") - F.when(F.col("_k_before") == 0, 1).otherwise(0)
     per_block = ranked.select("order_id", rate_sum.alias("_rate_sum"), rate_n.alias("_rate_n"))
-    ctx_orders = ctx.select("order_id").distinct()
-    return _order_rate(per_block, ctx_orders, out_col, default)
+    return _order_rate(per_block, ctx if every_order else None, out_col, default)
 
 
 def strict_running_tip_rate(ctx: DataFrame, keys: Sequence[str], out_col: str,
-                            default: float = DEFAULT_TIP_RATE, bucket: str = "D") -> DataFrame:
+                            default: float = DEFAULT_TIP_RATE, bucket: str = "D",
+                            every_order: bool = True) -> DataFrame:
     """Leak-free variant: the prior rate of a line counts only lines of strictly earlier order times.
 
     Lines of the same order, and of other orders placed in the same second,
@@ -244,20 +256,19 @@ def strict_running_tip_rate(ctx: DataFrame, keys: Sequence[str], out_col: str,
                  .select("order_id",
                          F.coalesce(F.col("_rate") * F.col("_k"), F.lit(0.0)).alias("_rate_sum"),
                          F.when(F.col("_rate").isNotNull(), F.col("_k")).otherwise(0).alias("_rate_n")))
-    ctx_orders = ctx.select("order_id").distinct()
-    return _order_rate(per_block, ctx_orders, out_col, default)
+    return _order_rate(per_block, ctx if every_order else None, out_col, default)
 
 
-def order_dept_tip_rate(ctx: DataFrame) -> DataFrame:
-    return running_tip_rate(ctx, ["department"], "order_dept_tip_rate")
+def order_dept_tip_rate(ctx: DataFrame, every_order: bool = True) -> DataFrame:
+    return running_tip_rate(ctx, ["department"], "order_dept_tip_rate", every_order=every_order)
 
 
-def order_aisle_tip_rate(ctx: DataFrame) -> DataFrame:
-    return running_tip_rate(ctx, ["aisle"], "order_aisle_tip_rate")
+def order_aisle_tip_rate(ctx: DataFrame, every_order: bool = True) -> DataFrame:
+    return running_tip_rate(ctx, ["aisle"], "order_aisle_tip_rate", every_order=every_order)
 
 
-def user_product_tip_prob(ctx: DataFrame) -> DataFrame:
-    return running_tip_rate(ctx, ["user_id", "product_id"], "user_product_tip_prob")
+def user_product_tip_prob(ctx: DataFrame, every_order: bool = True) -> DataFrame:
+    return running_tip_rate(ctx, ["user_id", "product_id"], "user_product_tip_prob", every_order=every_order)
 
 
 def order_dept_tip_rate_strict(ctx: DataFrame) -> DataFrame:

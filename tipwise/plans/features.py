@@ -21,10 +21,11 @@ def feature_table(t: Inputs) -> DataFrame:
     """
     orders = t.orders
     ctx = t.line_context
-    basket = feat.order_basket_stats(orders, t.lines)
-    dept = feat.order_dept_tip_rate(ctx)
-    aisle = feat.order_aisle_tip_rate(ctx)
-    upp = feat.user_product_tip_prob(ctx)
+    basket = feat.order_basket_stats(orders, t.lines, with_line_count=True)
+    # Rates come back only for orders with a defined rate; defaults are placed below.
+    dept = feat.order_dept_tip_rate(ctx, every_order=False)
+    aisle = feat.order_aisle_tip_rate(ctx, every_order=False)
+    upp = feat.user_product_tip_prob(ctx, every_order=False)
     cal_f = feat.order_calendar_features(orders)
     since = feat.order_time_since_last(t.gaps, t.median_gap)
     ubs = feat.user_basket_stats(orders, t.lines)
@@ -41,8 +42,11 @@ def feature_table(t: Inputs) -> DataFrame:
            .join(ubs, "user_id", "left")
            .join(habits, "user_id", "left")
            .join(intervals, "user_id", "left"))
+    has_lines = F.col("order_line_count").isNotNull()
     fills = {
         "order_has_alcohol": F.coalesce(F.col("order_has_alcohol"), F.lit(0)).cast("int"),
+        "order_dept_tip_rate": F.when(has_lines, F.coalesce(F.col("order_dept_tip_rate"), F.lit(DEFAULT_TIP_RATE))),
+        "order_aisle_tip_rate": F.when(has_lines, F.coalesce(F.col("order_aisle_tip_rate"), F.lit(DEFAULT_TIP_RATE))),
         "user_product_tip_prob": F.coalesce(F.col("user_product_tip_prob"), F.lit(DEFAULT_TIP_RATE)),
         "user_alcohol_purchase_count": F.coalesce(F.col("user_alcohol_purchase_count"), F.lit(0)).cast("bigint"),
         "user_total_product_purchase_count":
