@@ -27,11 +27,22 @@ def label_value(tip: Column) -> Column:
 
 def lines_in_context(lines: DataFrame, orders: DataFrame, labels: DataFrame) -> DataFrame:
     """Lines with their order's user_id, order_date and label value ``y``."""
-    return (lines.join(orders.select("order_id", "user_id", "order_date"), "order_id")
-            .join(labels.select("order_id", "tip"), "order_id", "left")
+    return label_lines(lines.join(orders.select("order_id", "user_id", "order_date"), "order_id"), labels)
+
+
+def label_lines(lines_with_orders: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the order's label ``tip`` and its value ``y`` (unlabelled counts as 0)."""
+    return (lines_with_orders.join(labels.select("order_id", "tip"), "order_id", "left")
             .withColumn("y", label_value(F.col("tip"))))
 
 
+def _with_user(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines with user_id, joining orders only when the lines do not carry it yet."""
+    if "user_id" in lines.columns:
+        return lines
+    return lines.join(orders.select("order_id", "user_id"), "order_id")
+
+
 # ---------------------------------------------------------------- basket
 
 def order_basket_stats(orders: DataFrame, lines: DataFrame, flag_department: str = ALCOHOL_DEPARTMENT,
@@ -69,8 +80,7 @@ def user_basket_stats(orders: DataFrame, lines: DataFrame, flag_department: str
     user_alcohol_purchase_count and user_total_product_purchase_count are 0
     for a customer without lines; the other columns are NULL.
     """
-    with_user = lines.join(orders.select("order_id", "user_id"), "order_id")
-    per_user = with_user.groupBy("user_id").agg(
+    per_user = _with_user(lines, orders).groupBy("user_id").agg(
         F.count_if(F.col("department") == flag_department).alias("alc"),
         F.count("product_id").alias("total"),
         F.count_distinct("product_id").alias("uniq"),
@@ -89,15 +99,14 @@ def user_basket_stats(orders: DataFrame, lines: DataFrame, flag_department: str
 
 def user_product_purchase_count(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines per (customer, product), products that are NULL left out."""
-    return (lines.filter(F.col("product_id").isNotNull())
-            .join(orders.select("order_id", "user_id"), "order_id")
+    return (_with_user(lines.filter(F.col("product_id").isNotNull()), orders)
             .groupBy("user_id", "product_id")
             .agg(F.count(F.lit(1)).alias("purchase_count")))
 
 
 def user_unique_product_count_approx(orders: DataFrame, lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct products per customer, for very long histories."""
-    return (lines.join(orders.select("order_id", "user_id"), "order_id")
+    return (_with_user(lines, orders)
             .groupBy("user_id")
             .agg(F.approx_count_distinct("product_id", rsd).alias("user_unique_product_count_approx")))
 

@@ -7,28 +7,43 @@ from pyspark.sql import functions as F
 
 from tipwise.operators import features as feat
 from tipwise.plans.tables import Inputs
+from tipwise.session import new_run_dir
 from tipwise.sources.schemas import DEFAULT_TIP_RATE, FEATURE_COLUMNS
 
 
-def feature_table(t: Inputs) -> DataFrame:
+def stage_line_context(t: Inputs) -> DataFrame:
+    """Write the labelled line context once to a fresh scratch folder and read it back.
+
+    Six feature parts consume the deduplicated, joined lines; reading one
+    written table replaces re-deriving it per part and cuts the lineage, so
+    a lost executor never recomputes the line deduplication.
+    """
+    path = new_run_dir(t.spark, "line-context")
+    t.line_context.write.mode("overwrite").parquet(path)
+    return t.spark.read.parquet(path)
+
+
+def feature_table(t: Inputs, stage_lines: bool = True) -> DataFrame:
     """One row per valid order: basket, calendar, history and customer features, and the label.
 
     Each part is one aggregate (or windowed job) at its own grain, left-joined
     onto the valid orders on a unique key, so the row count equals the number
     of valid orders. Customer features use the whole history, later orders
     included. Orders without lines get NULL basket counts and rates but a 0
-    alcohol flag, 0 customer counts and the default product rate.
+    alcohol flag, 0 customer counts and the default product rate. With
+    ``stage_lines`` the line context is written once before the parts run.
     """
     orders = t.orders
-    ctx = t.line_context
-    basket = feat.order_basket_stats(orders, t.lines, with_line_count=True)
+    ctx = stage_line_context(t) if stage_lines else t.line_context
+    line_cols = [f.name for f in t.lines_in.schema.fields]
+    basket = feat.order_basket_stats(orders, ctx.select(*line_cols), with_line_count=True)
     # Rates come back only for orders with a defined rate; defaults are placed below.
     dept = feat.order_dept_tip_rate(ctx, every_order=False)
     aisle = feat.order_aisle_tip_rate(ctx, every_order=False)
     upp = feat.user_product_tip_prob(ctx, every_order=False)
     cal_f = feat.order_calendar_features(orders)
     since = feat.order_time_since_last(t.gaps, t.median_gap)
-    ubs = feat.user_basket_stats(orders, t.lines)
+    ubs = feat.user_basket_stats(orders, ctx)
     habits = feat.user_purchase_habits(orders).drop("user_frequent_purchase_month")
     intervals = feat.user_order_intervals(t.gaps, t.median_gap)
     out = (orders.select("order_id", "user_id")

@@ -55,7 +55,14 @@ class Inputs:
 
     @cached_property
     def lines_conformed(self) -> inputs.Conformed:
-        return inputs.conform_lines(self.lines_in, self.orders)
+        valid = self.lines_with_orders.select(*[f.name for f in self.lines_in.schema.fields])
+        rejected = inputs.conform_lines(self.lines_in, self.orders).rejected
+        return inputs.Conformed(valid, rejected)
+
+    @cached_property
+    def lines_with_orders(self) -> DataFrame:
+        """Conformed lines with their order's user_id and order_date (one shared subtree)."""
+        return inputs.lines_with_orders(self.lines_in, self.orders)
 
     @property
     def lines(self) -> DataFrame:
@@ -75,7 +82,7 @@ class Inputs:
 
     @cached_property
     def line_context(self) -> DataFrame:
-        return feat.lines_in_context(self.lines, self.orders, self.labels)
+        return feat.label_lines(self.lines_with_orders, self.labels)
 
     @cached_property
     def gaps(self) -> DataFrame:

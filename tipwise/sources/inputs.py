@@ -100,14 +100,26 @@ def conform_orders(orders: DataFrame) -> Conformed:
 def conform_lines(lines: DataFrame, valid_orders: DataFrame) -> Conformed:
     """Distinct basket lines whose order is a valid order; others are quarantined.
 
-    The semi join shuffles lines by order_id; the distinct that follows is
-    clustered by a superset of that key and reuses the same partitioning.
+    The valid lines are a projection of ``lines_with_orders`` so that every
+    consumer of the lines (basket counts, customer counts, running rates)
+    shares one scan, one join and one deduplication of the line file.
     """
     keys = valid_orders.select("order_id")
-    valid = lines.join(keys, "order_id", "left_semi").distinct()
+    valid = lines_with_orders(lines, valid_orders).select(*lines.columns)
     rejected = (lines.join(keys, "order_id", "left_anti")
                 .withColumn("reason", F.lit("unknown order")))
-    return Conformed(valid.select(*lines.columns), rejected)
+    return Conformed(valid, rejected)
+
+
+def lines_with_orders(lines: DataFrame, valid_orders: DataFrame) -> DataFrame:
+    """Distinct lines of valid orders with the order's user_id and order_date.
+
+    Orders are unique on order_id, so the inner join keeps exactly the lines
+    of valid orders, and deduplicating after it equals deduplicating the
+    lines themselves. The join and the distinct both cluster on order_id.
+    """
+    context = valid_orders.select("order_id", "user_id", "order_date")
+    return lines.join(context, "order_id").distinct()
 
 
 def conform_labels(labels: DataFrame, valid_orders: DataFrame) -> Conformed:
