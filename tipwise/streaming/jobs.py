@@ -46,10 +46,13 @@ def order_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 def _ingest_batch(spark: SparkSession, table: str, rejected: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         ok = F.col("user_id").isNotNull() & F.col("order_date").isNotNull()
         fresh = batch.filter(ok).dropDuplicates(["order_id"]).withColumn("order_day", F.to_date("order_date"))
         if path_exists(spark, table):
-            seen = spark.read.parquet(table).select("order_day", "order_id")
+            # Repeats are exact copies, so only the batch's own days can hold them: read just those partitions.
+            days = [r[0] for r in fresh.select("order_day").distinct().collect()]
+            seen = spark.read.parquet(table).filter(F.col("order_day").isin(days)).select("order_day", "order_id")
             fresh = fresh.join(seen, ["order_day", "order_id"], "left_anti")
         fresh.write.mode("append").partitionBy("order_day").parquet(table)
         bad = batch.filter(~ok).distinct()
@@ -58,6 +61,7 @@ def _ingest_batch(spark: SparkSession, table: str, rejected: str):
         reason = F.when(F.col("user_id").isNull() & F.col("order_date").isNull(), "null user_id and order_date") \
             .when(F.col("user_id").isNull(), "null user_id").otherwise("null order_date")
         bad.withColumn("reason", reason).write.mode("append").parquet(rejected)
+        batch.unpersist()
     return handle
 
 
