@@ -76,7 +76,7 @@ def _fit_report(frame: DataFrame, feature_cols: list[str], n_lags: int) -> DataF
     if stats["n"] == 0 or stats["k"] < 2:
         return None
     model = models.logistic_model(frame, feature_cols, stats["n"])
-    scored = models.in_sample_scores(model, frame).persist()
+    scored = materialise(models.in_sample_scores(model, frame), frame.sparkSession, "in-sample-scores")
     acc = scored.agg(F.avg((F.col("actual") == F.col("predicted")).cast("double")).alias("accuracy"))
     auc = metrics.roc_auc(scored)
     return acc.select(F.lit(n_lags).cast("int").alias("n_lags"), F.lit(stats["n"]).cast("bigint").alias("n_rows"),
