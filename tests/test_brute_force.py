@@ -118,3 +118,21 @@ def test_approximate_median_gap_within_rank_tolerance(spark, sf001):
     above = sum(g > v for g in gaps)
     assert approx["n_gaps"] == n
     assert abs(below - n / 2) <= 0.005 * n and abs(above - n / 2) <= 0.005 * n
+
+
+def test_running_rate_ignores_partitioning_and_strict_rate_ignores_own_label(spark):
+    rng = np.random.default_rng(17)
+    rows = _lines(rng, n_orders=150)
+    schema = ("order_id long, product_id long, add_to_cart_order int, aisle string, department string, "
+              "user_id long, order_date timestamp_ntz, y double")
+    ctx = spark.createDataFrame(rows, schema)
+    one = {r["order_id"]: r["r"] for r in feat.running_tip_rate(ctx.repartition(1), ["department"], "r").collect()}
+    many = {r["order_id"]: r["r"] for r in feat.running_tip_rate(ctx.repartition(7, "aisle"), ["department"], "r")
+            .collect()}
+    assert one.keys() == many.keys() and all(math.isclose(one[k], many[k], abs_tol=1e-12) for k in one)
+    strict = {r["order_id"]: r["r"] for r in feat.strict_running_tip_rate(ctx, ["department"], "r").collect()}
+    for target in (0, 37, 149):
+        flipped = [(r[:7] + (1.0 - r[7],)) if r[0] == target else r for r in rows]
+        again = feat.strict_running_tip_rate(spark.createDataFrame(flipped, schema), ["department"], "r")
+        value = again.filter(F.col("order_id") == target).first()["r"]
+        assert math.isclose(value, strict[target], abs_tol=1e-12)
