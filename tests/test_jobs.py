@@ -125,3 +125,17 @@ def test_hourly_stream_counts_late_rows_and_repeats_once(spark, odd_dir):
     a = sorted((r["hour_start"], r["num_orders"], round(r["tip_share"], 12)) for r in got.collect())
     b = sorted((r["hour_start"], r["num_orders"], round(r["tip_share"], 12)) for r in want.collect())
     assert a == b
+
+
+def test_holdout_share_does_not_depend_on_the_customer(spark):
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.1")
+    split = model_jobs.holdout_split(spark, folder)
+    orders = reports.conform_orders(spark, folder).select("order_id", "user_id")
+    per_user = (split.join(orders, "order_id").groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("is_test").cast("double")).alias("share"))
+                .filter(F.col("n") >= 100).collect())
+    assert per_user, "expected customers with many orders"
+    for r in per_user:
+        assert abs(r["share"] - 0.2) <= 3 * (0.2 * 0.8 / r["n"]) ** 0.5 + 1e-9, (r["user_id"], r["n"], r["share"])
