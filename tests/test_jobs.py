@@ -139,3 +139,21 @@ def test_holdout_share_does_not_depend_on_the_customer(spark):
     assert per_user, "expected customers with many orders"
     for r in per_user:
         assert abs(r["share"] - 0.2) <= 3 * (0.2 * 0.8 / r["n"]) ** 0.5 + 1e-9, (r["user_id"], r["n"], r["share"])
+
+
+def test_department_forecast_follows_each_long_history(spark, sf001):
+    out = series_reports.department_tip_share_forecast(spark, sf001).collect()
+    by_dept = {}
+    for r in out:
+        by_dept.setdefault(r["department_id"], []).append(r)
+    assert by_dept
+    for dept, rows in by_dept.items():
+        hist = sorted((r for r in rows if not r["is_forecast"]), key=lambda r: r["day"])
+        fc = sorted((r for r in rows if r["is_forecast"]), key=lambda r: r["day"])
+        days = [r["day"] for r in hist]
+        assert all((b - a).days == 1 for a, b in zip(days, days[1:]))
+        if len(hist) >= 56:
+            assert len(fc) == 28 and all(r["n_orders"] is None and np.isfinite(r["tip_share"]) for r in fc)
+            assert [(r["day"] - days[-1]).days for r in fc] == list(range(1, 29))
+        else:
+            assert not fc

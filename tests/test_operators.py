@@ -139,3 +139,22 @@ def test_holdout_split_is_stable_and_near_twenty_percent(spark):
     assert joined.filter(F.col("is_test") != F.col("b")).count() == 0
     share = a.agg(F.avg(F.col("is_test").cast("double"))).first()[0]
     assert abs(share - 0.2) < 3 / math.sqrt(20000)
+
+
+def test_polynomial_and_nonlinear_trends_recover_planted_curves(spark):
+    base = dt.datetime(2023, 1, 1)
+    x = np.arange(24, dtype=float)
+    curves = {
+        "quad": 50 + 0.5 * x - 0.02 * x ** 2,
+        "sine": 55 + 3 * np.sin(2 * np.pi * x / 12 + 0.4),
+        "power": 40 * (x + 1) ** 0.1,
+    }
+    rows = [(name, base + dt.timedelta(days=31 * i), float(v)) for name, ys in curves.items() for i, v in enumerate(ys)]
+    df = spark.createDataFrame(rows, "k string, time_period timestamp_ntz, tip_percentage double")
+    poly = {(r["k"], r["trend_type"]): r for r in trend.polynomial_trends(df, "tip_percentage", keys=["k"]).collect()}
+    q = poly[("quad", "quadratic")]
+    assert math.isclose(q["a"], 50, abs_tol=1e-8) and math.isclose(q["c"], -0.02, abs_tol=1e-10)
+    assert math.isclose(q["r_squared"], 1.0, abs_tol=1e-12)
+    nonlin = {(r["k"], r["trend_type"]): r for r in trend.nonlinear_trends(df, "tip_percentage", keys=["k"]).collect()}
+    assert nonlin[("sine", "sinus")]["r_squared"] > 0.999
+    assert nonlin[("power", "power")]["r_squared"] > 0.999 and abs(nonlin[("power", "power")]["b"] - 0.1) < 1e-4
