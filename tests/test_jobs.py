@@ -157,3 +157,14 @@ def test_department_forecast_follows_each_long_history(spark, sf001):
             assert [(r["day"] - days[-1]).days for r in fc] == list(range(1, 29))
         else:
             assert not fc
+
+
+def test_hourly_forecast_has_168_hours_after_the_trimmed_history(spark):
+    from tests.conftest import data_root
+
+    rows = series_reports.tip_share_forecast(spark, os.path.join(data_root(), "sf0.1")).collect()
+    hist = sorted((r for r in rows if not r["is_forecast"]), key=lambda r: r["ts"])
+    fc = sorted((r for r in rows if r["is_forecast"]), key=lambda r: r["ts"])
+    assert hist and hist[0]["num_orders"] >= 30 and hist[-1]["num_orders"] >= 30
+    assert len(fc) == 168 and all(np.isfinite(r["tip_share"]) and r["num_orders"] is None for r in fc)
+    assert [(r["ts"] - hist[-1]["ts"]).total_seconds() / 3600 for r in fc] == list(range(1, 169))
