@@ -72,8 +72,8 @@ def find_anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.flatnonzero(_sliding(np.concatenate([edge, smallest, edge]), np.maximum) == grams), grams, smallest
 
 
-def _surroundings(data: bytes, wanted: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Bucket, first and last start of the strings that belong to each wanted anchor."""
+def _surroundings(data: bytes, shared: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Bucket, first and last start of the strings that belong to each shared anchor."""
     anchors, grams, smallest = find_anchors(data)
     starts = np.arange(len(smallest))
     owner = np.searchsorted(anchors, starts)
@@ -81,7 +81,7 @@ def _surroundings(data: bytes, wanted: np.ndarray) -> Iterator[tuple[int, int, i
         owner[late] += 1
     first = np.flatnonzero(np.diff(owner, prepend=-1))
     last = np.append(first[1:], len(starts)) - 1
-    use = np.isin(anchors[owner[first]], wanted)
+    use = np.isin(anchors[owner[first]], shared)
     buckets = grams[anchors[owner[first]]].view(np.int64)
     return zip(buckets[use].tolist(), first[use].tolist(), last[use].tolist())
 
@@ -210,22 +210,32 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     added = ("kept", "n_bytes", "n_removed", "n_spans")
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
     # The tag tells texts apart that share an id.
-    keyed = docs.select(F.col(doc_id).cast("long").alias("id"), F.shiftright(F.xxhash64(data), 33).cast("int").alias("tag"),
+    every = docs.select(F.col(doc_id).cast("long").alias("id"), F.shiftright(F.xxhash64(data), 33).cast("int").alias("tag"),
                         data.alias("data"), F.struct(*[F.col(f"`{c}`") for c in docs.columns
                                                        if c not in (*added, text)]).alias("rest"))
-    texts = keyed.select("id", "tag", "data").where("id is not null")
-    anchors = texts.mapInArrow(_anchor_rows, "bucket long, id long, place long")
+    # All uses of these rows by id take the same columns, so that texts are shuffled once.
+    keyed = every.where("id is not null")
+
+    # A whole copy of an earlier text goes as one span and needs no anchors.
+    digests = keyed.where(F.length("data") >= LENGTH).select("id", "tag", F.md5("data").alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("last > first")
+    copies = digests.join(firsts.select("digest", "first"), "digest").where("id > first").select("id", "tag").distinct()
+
+    anchors = keyed.join(copies, ["id", "tag"], "left_anti").mapInArrow(_anchor_rows, "bucket long, id long, place long")
     shared = anchors.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         _shared_rows, "id long, place long")
     tag = F.shiftright("place", 32).cast("int").alias("tag")
     wanted = shared.groupBy("id", tag).agg(F.collect_list("place").alias("anchors"))
-    strings = keyed.join(wanted, ["id", "tag"]).select("id", "tag", "data", "anchors").mapInArrow(
+    strings = keyed.join(wanted, ["id", "tag"]).mapInArrow(
         _string_rows, "bucket long, id long, place long, data binary")
     repeats = strings.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(
         _repeat_rows, "id long, place long, length long")
-    spans = repeats.groupBy("id", tag).agg(
+    whole = copies.select("id", F.shiftleft(F.col("tag").cast("long"), 32).alias("place"),
+                          F.lit(1 << 32).alias("length"))
+    spans = repeats.unionByName(whole).groupBy("id", tag).agg(
         F.collect_list(F.struct(F.col("place").bitwiseAND(0xFFFFFFFF).alias("start"), "length")).alias("spans"))
-    joined = keyed.join(spans, ["id", "tag"], "left")
+    nameless = every.where("id is null").withColumn("spans", F.lit(None).cast("array<struct<start:bigint,length:bigint>>"))
+    joined = keyed.join(spans, ["id", "tag"], "left").unionByName(nameless)
     passed = joined.select("rest.*", "data", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
