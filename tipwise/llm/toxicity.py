@@ -30,7 +30,7 @@ IDENTITY_TERMS = [
 ]
 SWAPS = {term: terms[(i + 1) % len(terms)] for terms in IDENTITY_TERMS for i, term in enumerate(terms)}
 #: A word counts as itself and by its beginnings of these lengths, which inflected forms share.
-STEMS = range(4, 8)
+STEMS = range(3, 8)
 #: Labelled texts that the fit uses at most, of each class; those with the smallest hash of their id.
 MOST_PER_CLASS = 4000
 FEATURES = 1000
@@ -49,7 +49,7 @@ def text_features(text: str | None, swap: bool = False) -> set[str]:
     return {feature for word in words for feature in features_of(SWAPS.get(word, word) if swap else word)}
 
 
-def fit_weights(rows: np.ndarray, twins: np.ndarray, labels: np.ndarray, ridge: float = 1.0,
+def fit_weights(rows: np.ndarray, twins: np.ndarray, labels: np.ndarray, ridge: float = 0.05,
                 fairness: float = 100.0, steps: int = 25) -> np.ndarray:
     """Logistic regression by Newton steps, with ``fairness`` times the squared score change to the twin added.
 
