@@ -22,6 +22,10 @@ SHINGLE_WORDS = 5
 #: Two sets with a similarity of 0.75 miss all bands with a probability of (1 - 0.75^3)^32, about 2 in 10^8.
 BANDS = 32
 ROWS = 3
+#: Nodes that are still apart are compared pair by pair once there are at most so many pairs for each of them, or
+#: after so many turns of comparing with single nodes.
+PAIRS_PER_NODE = 4
+MOST_TURNS = 6
 _SEEDS = mix(np.arange(2 * BANDS * ROWS, dtype=np.uint64))
 
 
@@ -141,22 +145,33 @@ def find_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
         _set_rows, "node binary, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
 
     centres = entries.join(met, "node").groupBy("band", "key").agg(F.max(F.struct("met", "node")).alias("centre"))
-    fit = (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
     pairs = entries.join(centres, ["band", "key"]).select(F.col("node").alias("a"), F.col("centre.node").alias("b"))
     links = _written(_confirmed(pairs.where("a != b").distinct(), sets, percent), "near-links")
     groups = connect(links)
 
-    # Buckets in which several groups meet: every two nodes of different groups whose sizes allow a link.
-    grouped = _written(entries.join(groups, "node", "left").select(
-        "band", "key", "node", "n", F.coalesce("component", "node").alias("component")), "grouped-buckets")
-    mixed = grouped.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low != high").select("band", "key")
-    open_ = grouped.join(mixed, ["band", "key"])
-    other = open_.select("band", "key", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    rest = open_.join(other, ["band", "key"]).where((F.col("node") < F.col("b")) & (F.col("component") != F.col("other"))
-                                                    & fit).select(F.col("node").alias("a"), "b").distinct()
-    untested = rest.join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    groups = connect(links.union(_confirmed(untested, sets, percent)))
+    # Buckets in which several groups meet. While their pairs outnumber their nodes by far, each node is compared with
+    # one node of each bucket, another one every time; then, all that are left.
+    for turn in range(MOST_TURNS + 1):
+        grouped = entries.join(groups, "node", "left").select(
+            "band", "key", "node", "n", F.coalesce("component", "node").alias("component"))
+        parts = grouped.groupBy("band", "key", "component").agg(F.count("*").alias("part")).groupBy("band", "key").agg(
+            F.sum("part").alias("all"), F.sum(F.col("part") * F.col("part")).alias("inside"), F.count("*").alias("groups"))
+        mixed = parts.where("groups > 1")
+        open_ = _written(grouped.join(mixed, ["band", "key"]), "mixed-buckets")
+        total = mixed.agg(F.sum("all").alias("nodes"), F.sum((F.col("all") * F.col("all") - F.col("inside")) / 2).alias("pairs")).first()
+        last = turn == MOST_TURNS or (total["pairs"] or 0) <= PAIRS_PER_NODE * (total["nodes"] or 0)
+        other = open_.select("band", "key", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
+        if not last:
+            picked = other.groupBy("band", "key").agg(F.max_by(
+                F.struct("b", "m", "other"), F.xxhash64("b", "band", F.lit(turn))).alias("picked"))
+            other = picked.select("band", "key", "picked.*")
+        order = F.col("node") < F.col("b") if last else F.lit(True)
+        fit = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+        rest = open_.join(other, ["band", "key"]).where(order & (F.col("component") != F.col("other")) & fit)
+        links = _written(links.union(_confirmed(rest.select(F.col("node").alias("a"), "b").distinct(), sets, percent)), "near-links")
+        groups = connect(links)
+        if last:
+            break
 
     named = nodes.select("node", "id").join(groups, "node", "left").select(
         "node", "id", F.coalesce("component", "node").alias("component"))

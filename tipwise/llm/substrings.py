@@ -25,6 +25,8 @@ GRAM = 16
 PLACES = LENGTH - GRAM + 1
 #: Bytes taken into NumPy arrays at a time, but for longer texts.
 BLOCK = 1_000_000
+#: 48 bits of an identifier tell nearly all first buckets apart; later ones are compared in full.
+BUCKET_SHIFT = np.uint64(16)
 _ODD = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -99,9 +101,11 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(data) < LENGTH:
                 continue
             anchors, grams, _ = find_anchors(data)
-            buckets.append(grams[anchors].view(np.int64))
+            buckets.append((grams[anchors] >> BUCKET_SHIFT).view(np.int64))
             ids.append(np.full(len(anchors), doc_id.as_py(), np.int64))
-            places.append((np.int64(tag.as_py()) << np.int64(32)) | anchors)
+            # 15 bits of tag, 8 of each neighbouring bucket, 32 of the offset.
+            sides = [(grams[np.clip(anchors + by, 0, len(grams) - 1)] & np.uint64(255)).view(np.int64) for by in (-GRAM, GRAM)]
+            places.append((np.int64(tag.as_py()) << np.int64(48)) | (sides[0] << 40) | (sides[1] << 32) | anchors)
             size += len(data)
             if size >= 8 * BLOCK:
                 yield packed()
@@ -110,26 +114,40 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield packed()
 
 
+def _several_documents(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether each row's key occurs with more than one id."""
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    several = np.minimum.reduceat(ids[order], first) != np.maximum.reduceat(ids[order], first)
+    found = np.empty(len(keys), bool)
+    found[order] = np.repeat(several, np.diff(np.append(first, len(keys))))
+    return found
+
+
 def _shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by bucket, those of buckets that hold several documents.
+    """From rows sorted by bucket, those that may share a 50-byte string with another document.
 
-    A bucket that may go on in the next batch is kept back while all of its rows are of one document.
+    Such a string holds the 16 bytes before the anchor or the 16 bytes behind it, so one of these buckets must be
+    shared too. A bucket that may go on in the next batch is kept back while all its rows are of one document;
+    after that its rows pass as they are.
     """
     held = None  # rows of the last bucket while it has one document
-    open_bucket = None  # the last bucket, once it has several
+    passing = None  # the last bucket, once it has several
     for batch in batches:
         bucket, ids, places = (batch.column(c).to_numpy() for c in ("bucket", "id", "place"))
         if held is not None:
             bucket, ids, places = (np.concatenate(x) for x in zip(held, (bucket, ids, places)))
         if not len(bucket):
             continue
-        first = np.flatnonzero(np.diff(bucket, prepend=bucket[0] - 1 if bucket[0] > np.iinfo(np.int64).min else 1))
-        sizes = np.diff(np.append(first, len(bucket)))
-        shared = np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first)
-        shared[0] |= bucket[0] == open_bucket
-        open_bucket = bucket[-1] if shared[-1] else None
-        held = None if shared[-1] else (bucket[first[-1]:], ids[first[-1]:], places[first[-1]:])
-        use = np.repeat(shared, sizes)
+        use = _several_documents(bucket, ids)
+        at_end = bucket == bucket[-1]
+        held = None if use[-1] or passing == bucket[-1] else (bucket[at_end], ids[at_end], places[at_end])
+        inner = np.flatnonzero(use & ~at_end & (bucket != passing))
+        if len(inner):
+            use[inner] = np.logical_or(*[_several_documents(
+                (bucket[inner] << 8) | ((places[inner] >> shift) & 255), ids[inner]) for shift in (40, 32)])
+        use |= bucket == passing
+        passing = None if held is not None else bucket[-1]
         yield pa.RecordBatch.from_arrays([pa.array(ids[use]), pa.array(places[use])], ["id", "place"])
 
 
@@ -140,7 +158,7 @@ def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, size = [], 0
         for doc_id, tag, data, wanted in zip(*(batch.column(c) for c in ("id", "tag", "data", "anchors"))):
-            doc_id, tag, data = doc_id.as_py(), tag.as_py() << 32, data.as_py()
+            doc_id, tag, data = doc_id.as_py(), tag.as_py() << 48, data.as_py()
             for bucket, first, last in _surroundings(data, wanted.values.to_numpy() & 0xFFFFFFFF):
                 rows.append((bucket, doc_id, tag | first, data[first:last + LENGTH]))
             size += len(data)
@@ -210,7 +228,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     added = ("kept", "n_bytes", "n_removed", "n_spans")
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
     # The tag tells texts apart that share an id.
-    every = docs.select(F.col(doc_id).cast("long").alias("id"), F.shiftright(F.xxhash64(data), 33).cast("int").alias("tag"),
+    every = docs.select(F.col(doc_id).cast("long").alias("id"), F.shiftrightunsigned(F.xxhash64(data), 49).cast("int").alias("tag"),
                         data.alias("data"), F.struct(*[F.col(f"`{c}`") for c in docs.columns
                                                        if c not in (*added, text)]).alias("rest"))
     # All uses of these rows by id take the same columns, so that texts are shuffled once.
@@ -224,13 +242,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     anchors = keyed.join(copies, ["id", "tag"], "left_anti").mapInArrow(_anchor_rows, "bucket long, id long, place long")
     shared = anchors.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         _shared_rows, "id long, place long")
-    tag = F.shiftright("place", 32).cast("int").alias("tag")
+    tag = F.shiftright("place", 48).cast("int").alias("tag")
     wanted = shared.groupBy("id", tag).agg(F.collect_list("place").alias("anchors"))
     strings = keyed.join(wanted, ["id", "tag"]).mapInArrow(
         _string_rows, "bucket long, id long, place long, data binary")
     repeats = strings.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(
         _repeat_rows, "id long, place long, length long")
-    whole = copies.select("id", F.shiftleft(F.col("tag").cast("long"), 32).alias("place"),
+    whole = copies.select("id", F.shiftleft(F.col("tag").cast("long"), 48).alias("place"),
                           F.lit(1 << 32).alias("length"))
     spans = repeats.unionByName(whole).groupBy("id", tag).agg(
         F.collect_list(F.struct(F.col("place").bitwiseAND(0xFFFFFFFF).alias("start"), "length")).alias("spans"))
