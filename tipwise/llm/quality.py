@@ -85,7 +85,9 @@ def base_failed() -> Column:
 def _log_factorial(n: Column) -> Column:
     """Stirling's series, eight steps up, where it is exact to double precision."""
     x = n + 9.0
-    series = (x - 0.5) * F.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x * x * x)
+    y = 1 / (x * x)
+    rest = (1 / 12 - y * (1 / 360 - y * (1 / 1260 - y / 1680))) / x
+    series = (x - 0.5) * F.log(x) - x + 0.5 * math.log(2 * math.pi) + rest
     return series - sum((F.log(n + float(i)) for i in range(1, 9)), F.lit(0.0))
 
 
