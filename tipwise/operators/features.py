@@ -104,26 +104,14 @@ def user_product_purchase_count(orders: DataFrame, lines: DataFrame) -> DataFram
             .agg(F.count(F.lit(1)).alias("purchase_count")))
 
 
-def user_unique_product_count_approx(orders: DataFrame, lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct products per customer, for very long histories."""
-    return (_with_user(lines, orders)
-            .groupBy("user_id")
-            .agg(F.approx_count_distinct("product_id", rsd).alias("user_unique_product_count_approx")))
+def user_unique_product_count_approx(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Distinct products per customer, for very long histories.
 
-
-# ---------------------------------------------------------------- calendar
-
-def order_calendar_features(orders: DataFrame) -> DataFrame:
-    hour_sin, hour_cos = cal.cyclic(cal.hour_of_day("order_date"), 24)
-    season_sin, season_cos = cal.cyclic(cal.month_of_year("order_date"), 12)
-    return orders.select(
-        "order_id",
-        cal.hour_of_day("order_date").alias("order_placed_hour"),
-        cal.day_of_week("order_date").alias("order_placed_dow"),
-        cal.is_weekend("order_date").cast("int").alias("order_is_weekend"),
-        hour_sin.alias("order_placed_hour_sin"), hour_cos.alias("order_placed_hour_cos"),
-        season_sin.alias("order_placed_season_sin"), season_cos.alias("order_placed_season_cos"),
-    )
+    Repeated (customer, product) pairs fall away before and after one shuffle, and the pairs left are counted: the
+    ids of a usual history take less room than a sketch of 1% error would, and the count is exact.
+    """
+    return (user_product_purchase_count(orders, lines).groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("approx_unique_products")))
 
 
 def user_purchase_habits(orders: DataFrame) -> DataFrame:
@@ -143,7 +131,6 @@ def user_purchase_habits(orders: DataFrame) -> DataFrame:
         "user_id",
         F.col("user_frequent_purchase_hour").cast("int"),
         F.col("user_frequent_purchase_dow").cast("int"),
-        F.col("user_frequent_purchase_month").cast("int"),
         hour_sin.alias("user_frequent_hour_sin"), hour_cos.alias("user_frequent_hour_cos"),
         season_sin.alias("user_frequent_season_sin"), season_cos.alias("user_frequent_season_cos"),
     )
@@ -277,7 +264,9 @@ def order_aisle_tip_rate(ctx: DataFrame, every_order: bool = True) -> DataFrame:
 
 
 def user_product_tip_prob(ctx: DataFrame, every_order: bool = True) -> DataFrame:
-    return running_tip_rate(ctx, ["user_id", "product_id"], "user_product_tip_prob", every_order=every_order)
+    """Orders without a line that names a product have no value, and no row."""
+    named = ctx.filter(F.col("product_id").isNotNull())
+    return running_tip_rate(named, ["user_id", "product_id"], "user_product_tip_prob", every_order=every_order)
 
 
 def order_dept_tip_rate_strict(ctx: DataFrame) -> DataFrame:

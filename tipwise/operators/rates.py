@@ -38,6 +38,11 @@ def pct(tip_col: str = "tip"):
     return F.avg(F.col(tip_col).cast("double")) * F.lit(100.0)
 
 
+def rounded_pct():
+    """100 x share tipped to two places, halves to even; from the counts, so that exact halves stay exact."""
+    return F.bround(F.count_if("tip") * 100.0 / F.count("tip"), 2)
+
+
 def daily_order_counts(orders: DataFrame) -> DataFrame:
     return (orders.groupBy(F.to_date("order_date").alias("order_day"))
             .agg(F.count(F.lit(1)).alias("n_orders"))
@@ -53,7 +58,7 @@ def tip_rate_by_period(labelled: DataFrame, period: str = "D", keys: list[str] |
 
 def tip_rate_by_hour(labelled: DataFrame) -> DataFrame:
     return (labelled.groupBy(cal.hour_of_day("order_date").alias("hour"))
-            .agg(F.bround(pct(), 2).alias("tip_percentage")))
+            .agg(rounded_pct().alias("tip_percentage")))
 
 
 def _over_domain(spark, domain: list[str], name: str, index: str, rates: DataFrame, offset: int = 0) -> DataFrame:
@@ -64,19 +69,19 @@ def _over_domain(spark, domain: list[str], name: str, index: str, rates: DataFra
 
 def tip_rate_by_weekday(labelled: DataFrame) -> DataFrame:
     rates = (labelled.groupBy(cal.day_of_week("order_date").alias("weekday_index"))
-             .agg(F.bround(pct(), 2).alias("tip_percentage")))
+             .agg(rounded_pct().alias("tip_percentage")))
     return _over_domain(labelled.sparkSession, cal.WEEKDAY_NAMES, "weekday", "weekday_index", rates)
 
 
 def tip_rate_by_month(labelled: DataFrame) -> DataFrame:
     rates = (labelled.groupBy(cal.month_of_year("order_date").alias("month_index"))
-             .agg(F.bround(pct(), 2).alias("tip_percentage")))
+             .agg(rounded_pct().alias("tip_percentage")))
     return _over_domain(labelled.sparkSession, cal.MONTH_NAMES, "month", "month_index", rates, offset=1)
 
 
 def tip_rate_by_season(labelled: DataFrame) -> DataFrame:
     rates = (labelled.groupBy(cal.season_index("order_date").alias("season_index"))
-             .agg(F.bround(pct(), 2).alias("tip_percentage")))
+             .agg(rounded_pct().alias("tip_percentage")))
     return _over_domain(labelled.sparkSession, cal.SEASON_NAMES, "season", "season_index", rates)
 
 
@@ -87,19 +92,17 @@ def weekend_weekday_gap(labelled: DataFrame) -> DataFrame:
     agg = labelled.agg(F.avg(F.when(~wk, t)).alias("wd"), F.avg(F.when(wk, t)).alias("we"))
     wd = F.coalesce(F.col("wd"), F.lit(0.0)) * 100.0
     we = F.coalesce(F.col("we"), F.lit(0.0)) * 100.0
-    return agg.select(wd.alias("weekday_tip_percentage"), we.alias("weekend_tip_percentage"),
-                      (we - wd).alias("weekend_minus_weekday"))
+    return agg.select(wd.alias("weekday_rate"), we.alias("weekend_rate"), (we - wd).alias("gap"))
 
 
-def weekend_gap_by_period(labelled: DataFrame, period: str = "W") -> DataFrame:
+def weekend_gap_by_period(labelled: DataFrame, period: str = "W", start_col: str = "week_start") -> DataFrame:
     """Per period: weekday and weekend tipped percentages and the gap (NULL if a side is empty)."""
     wk = cal.is_weekend("order_date")
     t = F.col("tip").cast("double")
-    out = (labelled.groupBy(cal.period_start("order_date", period).alias("time_period"))
-           .agg((F.avg(F.when(~wk, t)) * 100.0).alias("weekday_tip_percentage"),
-                (F.avg(F.when(wk, t)) * 100.0).alias("weekend_tip_percentage")))
-    return out.withColumn("weekend_minus_weekday",
-                          F.col("weekend_tip_percentage") - F.col("weekday_tip_percentage"))
+    out = (labelled.groupBy(cal.period_start("order_date", period).alias(start_col))
+           .agg((F.avg(F.when(~wk, t)) * 100.0).alias("weekday_rate"),
+                (F.avg(F.when(wk, t)) * 100.0).alias("weekend_rate")))
+    return out.withColumn("gap", F.col("weekend_rate") - F.col("weekday_rate"))
 
 
 def weekend_adjusted_rate(labelled: DataFrame, gap_period: str = "W", period: str = "D") -> DataFrame:
@@ -107,19 +110,14 @@ def weekend_adjusted_rate(labelled: DataFrame, gap_period: str = "W", period: st
 
     A weekend order's label minus its period's gap (weekend minus weekday
     share) is clipped to [0, 1]; weekday labels stay. A period lacking one
-    side has no gap, so its weekend orders drop out of the mean; a side that
-    is absent from all data counts as a share of 0.
+    side has no gap, so its weekend orders drop out of the mean.
     """
     wk = cal.is_weekend("order_date")
     t = F.col("tip").cast("double")
     staged = labelled.withColumn("_gp", cal.period_start("order_date", gap_period)).withColumn("_wk", wk)
-    any_side = staged.agg(F.max(F.col("_wk").cast("int")).alias("a"), F.min(F.col("_wk").cast("int")).alias("b"))
-    has_weekend = any_side.select(F.col("a") == 1).scalar()
-    has_weekday = any_side.select(F.col("b") == 0).scalar()
     sides = staged.groupBy("_gp").agg(F.avg(F.when(F.col("_wk"), t)).alias("_we"),
                                       F.avg(F.when(~F.col("_wk"), t)).alias("_wd"))
-    gaps = sides.select("_gp", (F.when(has_weekend, F.col("_we")).otherwise(F.lit(0.0))
-                                - F.when(has_weekday, F.col("_wd")).otherwise(F.lit(0.0))).alias("_gap"))
+    gaps = sides.select("_gp", (F.col("_we") - F.col("_wd")).alias("_gap"))
     adjusted_raw = F.when(F.col("_wk"), t - F.col("_gap")).otherwise(t)
     adjusted = F.when(adjusted_raw.isNull(), F.lit(None)).otherwise(F.least(F.greatest(adjusted_raw, F.lit(0.0)),
                                                                             F.lit(1.0)))

@@ -44,7 +44,7 @@ def feature_table(t: Inputs, stage_lines: bool = True) -> DataFrame:
     cal_f = feat.order_calendar_features(orders)
     since = feat.order_time_since_last(t.gaps, t.median_gap)
     ubs = feat.user_basket_stats(orders, ctx)
-    habits = feat.user_purchase_habits(orders).drop("user_frequent_purchase_month")
+    habits = feat.user_purchase_habits(orders)
     intervals = feat.user_order_intervals(t.gaps, t.median_gap)
     out = (orders.select("order_id", "user_id")
            .join(basket, "order_id", "left")

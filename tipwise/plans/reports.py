@@ -127,15 +127,15 @@ def users_by_min_orders(spark: SparkSession, data_dir: str, thresholds=(1, 4, 5,
 
 
 def user_tip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per customer: orders, and count, mean, sample deviation, min and max of labels."""
+    """Per customer: orders, tipped orders, and mean, sample deviation, min and max of labels."""
     t = Inputs(spark, data_dir)
     joined = rates.orders_with_labels(t.orders, t.labels, unlabelled_as_false=False)
     y = F.col("tip").cast("double")
     return joined.groupBy("user_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_orders"),
-        F.count("tip").cast("bigint").alias("n_tips"),
+        F.sum(F.col("tip").cast("bigint")).alias("n_tips"),
         F.avg(y).alias("mean_tip"), F.stddev_samp(y).alias("std_tip"),
-        F.min(y).alias("min_tip"), F.max(y).alias("max_tip"))
+        F.min(y).cast("int").alias("min_tip"), F.max(y).cast("int").alias("max_tip"))
 
 
 # ---------------------------------------------------------------- calendar rates
@@ -181,7 +181,7 @@ def weekend_gap_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekend_gap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rates.weekend_gap_by_period(Inputs(spark, data_dir).labelled, "M")
+    return rates.weekend_gap_by_period(Inputs(spark, data_dir).labelled, "M", "month_start")
 
 
 def weekend_adjusted_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,13 @@ def hourly_tip_percent_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trim_stable_hours(spark: SparkSession, data_dir: str, min_orders: int = 30) -> DataFrame:
-    """Hourly share between the first and last hour with ``min_orders`` orders, with its first difference."""
+    """Hourly share between the first and last hour with ``min_orders`` orders, with its first difference.
+
+    Fails if no hour has that many, so that a thin load does not pass for a finished one.
+    """
     share = series.hourly_tip_share(_orders_with_tips(Inputs(spark, data_dir)))
+    if share.where(F.col("num_orders") >= min_orders).isEmpty():
+        raise ValueError(f"No hour has {min_orders} orders or more")
     trimmed = series.trim_stable(share, "num_orders", min_orders)
     return series.first_difference(trimmed, "tip_share", "d_tip_share").select(
         "ts", "tip_share", "num_orders", "d_tip_share")
@@ -146,11 +151,16 @@ def trend_fit_basis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_fit_polynomial(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trend.polynomial_trends(_monthly_rate(Inputs(spark, data_dir)), "tip_percentage")
+    fits = trend.polynomial_trends(_monthly_rate(Inputs(spark, data_dir)), "tip_percentage")
+    return fits.select("trend_type", *[F.col(c).alias(f"c{i}") for i, c in enumerate("abcd")], "r_squared", "n_points")
 
 
 def trend_fit_nonlinear(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trend.nonlinear_trends(_monthly_rate(Inputs(spark, data_dir)), "tip_percentage")
+    """Nonlinear trends of the monthly tipped percentage; ``sse`` is what they leave of its squared deviations."""
+    monthly = _monthly_rate(Inputs(spark, data_dir))
+    spread = monthly.agg(F.var_pop("tip_percentage") * F.count("tip_percentage")).scalar()
+    return trend.nonlinear_trends(monthly, "tip_percentage").select(
+        "trend_type", "a", "b", "c", "d", ((1 - F.col("r_squared")) * spread).alias("sse"), "r_squared", "converged")
 
 
 def department_trend_fits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 -- needs: conformed
 q AS (SELECT 1)
 SELECT CAST(hour(order_date) AS INTEGER) AS hour,
-       round_even(avg(CASE WHEN tip THEN 1.0 ELSE 0.0 END) * 100.0, 2) AS tip_percentage
+       round_even(count(*) FILTER (WHERE tip) * 100.0 / count(*), 2) AS tip_percentage
 FROM labelled GROUP BY 1

@@ -6,7 +6,7 @@ months AS (
 ),
 rates AS (
     SELECT month(order_date) AS month_index,
-           round_even(avg(CASE WHEN tip THEN 1.0 ELSE 0.0 END) * 100.0, 2) AS tip_percentage
+           round_even(count(*) FILTER (WHERE tip) * 100.0 / count(*), 2) AS tip_percentage
     FROM labelled GROUP BY 1
 )
 SELECT m.month, CAST(m.month_index AS INTEGER) AS month_index, r.tip_percentage

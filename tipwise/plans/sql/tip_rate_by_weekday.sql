@@ -5,7 +5,7 @@ days AS (
 ),
 rates AS (
     SELECT isodow(order_date) - 1 AS weekday_index,
-           round_even(avg(CASE WHEN tip THEN 1.0 ELSE 0.0 END) * 100.0, 2) AS tip_percentage
+           round_even(count(*) FILTER (WHERE tip) * 100.0 / count(*), 2) AS tip_percentage
     FROM labelled GROUP BY 1
 )
 SELECT d.weekday, CAST(d.weekday_index AS INTEGER) AS weekday_index, r.tip_percentage

@@ -7,7 +7,6 @@ md AS (SELECT user_id, d FROM (SELECT user_id, d, row_number() OVER (PARTITION B
 mm AS (SELECT user_id, m FROM (SELECT user_id, m, row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, m) AS r
                                FROM parts GROUP BY user_id, m) WHERE r = 1)
 SELECT user_id, CAST(h AS INTEGER) AS user_frequent_purchase_hour, CAST(d AS INTEGER) AS user_frequent_purchase_dow,
-       CAST(m AS INTEGER) AS user_frequent_purchase_month,
        sin(2 * pi() * h / 24) AS user_frequent_hour_sin, cos(2 * pi() * h / 24) AS user_frequent_hour_cos,
        sin(2 * pi() * m / 12) AS user_frequent_season_sin, cos(2 * pi() * m / 12) AS user_frequent_season_cos
 FROM mh JOIN md USING (user_id) JOIN mm USING (user_id)

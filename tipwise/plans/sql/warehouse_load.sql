@@ -1,4 +1,4 @@
-SELECT 'user' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT user_id FROM basket_orders WHERE user_id IS NOT NULL)) AS n_rows
+SELECT 'user' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT user_id FROM basket_orders WHERE user_id IS NOT NULL)) AS row_count
 UNION ALL SELECT 'orders', (SELECT count(*) FROM (SELECT DISTINCT order_id, user_id, order_date FROM basket_orders))
 UNION ALL SELECT 'department', (SELECT count(*) FROM (SELECT DISTINCT department_id, department FROM basket_lines))
 UNION ALL SELECT 'aisle', (SELECT count(*) FROM (SELECT DISTINCT aisle_id, aisle, department_id FROM basket_lines))

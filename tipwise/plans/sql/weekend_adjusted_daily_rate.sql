@@ -2,10 +2,8 @@
 staged AS (
     SELECT *, CAST(CAST(order_date AS DATE) - (isodow(order_date) - 1) * INTERVAL 1 DAY AS TIMESTAMP) AS gp, isodow(order_date) >= 6 AS wk, CASE WHEN tip THEN 1.0 ELSE 0.0 END AS y FROM labelled
 ),
-sides AS (SELECT max(CASE WHEN wk THEN 1 ELSE 0 END) AS has_we, min(CASE WHEN wk THEN 1 ELSE 0 END) AS has_wd0 FROM staged),
 period_gaps AS (
-    SELECT gp, CASE WHEN (SELECT has_we FROM sides) = 1 THEN avg(y) FILTER (WHERE wk) ELSE 0.0 END
-             - CASE WHEN (SELECT has_wd0 FROM sides) = 0 THEN avg(y) FILTER (WHERE NOT wk) ELSE 0.0 END AS gap
+    SELECT gp, avg(y) FILTER (WHERE wk) - avg(y) FILTER (WHERE NOT wk) AS gap
     FROM staged GROUP BY gp
 ),
 adj AS (
