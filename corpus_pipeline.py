@@ -12,8 +12,13 @@ from tipwise.session import new_run_dir
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the base rules and the cutoffs certified on labelled documents."""
-    judged = quality.judge_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return judged.where("kept").select(*docs.columns)
+    # Texts are judged without being written again; the hash tells rows apart that share an id.
+    keyed = docs.withColumn("_tag", F.xxhash64("text"))
+    judged = quality.judge_quality(keyed.select("doc_id", "text", "lang", "_tag"),
+                                   spark.read.parquet(f"{sf_dir}/labels.parquet"), keep_text=False)
+    dropped = judged.where("not kept").select(F.col("doc_id").alias("_id"), F.col("_tag").alias("_dropped"))
+    return keyed.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_tag") == F.col("_dropped")),
+                      "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
