@@ -10,7 +10,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -150,6 +149,24 @@ class PrefixTable:
         return found[::-1]
 
 
+class _KnownPieces(dict):
+    """Ids of each piece as little-endian 32-bit numbers, computed when first asked for."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self.vocabulary = vocabulary
+
+    def __missing__(self, piece: str) -> bytes:
+        data = piece.encode()
+        rank = self.vocabulary.ranks.get(data)
+        ids = np.array([rank] if rank is not None else PrefixTable(self.vocabulary, data).tokens(), "<u4").tobytes()
+        if len(data) <= REMEMBERED_BYTES:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Encodes whole texts piece by piece; a piece that is a token itself keeps that token."""
 
@@ -158,26 +175,13 @@ class Encoder:
 
         self.vocabulary = Vocabulary(ranks)
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, array] = {}
+        self.known = _KnownPieces(self.vocabulary)
 
-    def piece(self, piece: str) -> array:
-        data = piece.encode()
-        rank = self.vocabulary.ranks.get(data)
-        ids = array("I", [rank] if rank is not None else PrefixTable(self.vocabulary, data).tokens())
-        if len(data) <= REMEMBERED_BYTES:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> array:
-        ids, known = array("I"), self.known
-        for piece in self.split(text):
-            ids += known.get(piece) or self.piece(piece)
-        return ids
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.known.__getitem__, self.split(text))), "<u4")
 
-    def decode(self, ids: array) -> bytes:
-        return b"".join(map(self.vocabulary.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.vocabulary.tokens.__getitem__, ids.tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -214,7 +218,7 @@ def _with_tokens(docs: DataFrame, ranks_path: str, text: str, pattern: str, dige
             rows = []
             for value in batch.column(len(kept)):
                 ids = encoder.encode(value.as_py() or "")
-                packed = np.asarray(ids, "<u4").tobytes()
+                packed = ids.tobytes()
                 rows.append((len(ids), hashlib.sha256(packed).hexdigest(),
                              hashlib.sha256(encoder.decode(ids)).hexdigest()) if digests else (packed,))
             columns = list(zip(*rows)) or [[] for _ in added]
