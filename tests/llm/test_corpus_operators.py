@@ -83,6 +83,41 @@ def test_near_duplicates(docs):
     assert found[20]["n_shingles"] == 1 and found[15]["kept"]
 
 
+def test_texts_around_one_passage_and_chained_copies(spark):
+    rng = random.Random(9)
+    passage, chain = _text(rng, 90), [_text(rng, 120).split()]
+    while len(chain) < 60:
+        copy = list(rng.choice(chain))
+        copy[rng.randrange(len(copy))] = "changed" + str(len(chain))
+        chain.append(copy)
+    texts = [*(f"{passage} {_text(rng, rng.randint(8, 40))}" for _ in range(80)), *map(" ".join, chain)]
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    sets = []
+    for text in texts:
+        words = text.lower().split()
+        sets.append({tuple(words[i:i + 5]) for i in range(len(words) - 4)})
+    expected = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if e == high else e for e in expected]
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(expected))
+
+
+def test_every_similar_pair_shares_a_rare_shingle(spark):
+    rng, draw = np.random.default_rng(4), random.Random(4)
+    base = rng.integers(-2**62, 2**62, 60)
+    sets = [np.unique(np.concatenate([rng.choice(base, draw.randint(35, 60), replace=False),
+                                      rng.integers(-2**62, 2**62, draw.randint(0, 6))])) for _ in range(120)]
+    rows = [(i.to_bytes(2, "big"), i.to_bytes(2, "big"), s.tolist()) for i, s in enumerate(sets)]
+    apart = spark.createDataFrame(rows, "node binary, component binary, shingles array<long>")
+    found = {(bytes(r["a"]), bytes(r["b"])) for r in near_duplicates._pairs_across(apart, 75).collect()}
+    similar = {(rows[i][0], rows[j][0]) for i in range(120) for j in range(i + 1, 120)
+               if 100 * len(np.intersect1d(sets[i], sets[j])) >= 75 * len(np.union1d(sets[i], sets[j]))}
+    assert similar and similar <= found
+
+
 def test_chain_of_links_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {r["component"] for r in near_duplicates.connect(edges).where("node < 100").collect()} == {0}

@@ -2,8 +2,9 @@
 
 Texts with equal shingle sets are one node from the start, so copies cost nothing later on. Nodes that agree in a
 band of their sketches share a bucket. Each node of a bucket is first compared with the bucket's best-connected node
-only; then those nodes that are still in different groups are compared with each other. So no link that a bucket
-offers between groups is lost, and a group of copies is never expanded into all its pairs.
+only. Where a bucket then still holds several groups, its nodes are compared across groups if they share one of their
+rarest shingles early enough for the link to be possible. That condition holds for every link, so none that a bucket
+offers between groups is lost, and neither copies nor texts around one common passage are expanded into all their pairs.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ SHINGLE_WORDS = 5
 #: Two sets with a similarity of 0.75 miss all bands with a probability of (1 - 0.75^3)^32, about 2 in 10^8.
 BANDS = 32
 ROWS = 3
-#: Nodes that are still apart are compared pair by pair once there are at most so many pairs for each of them, or
-#: after so many turns of comparing with single nodes.
-PAIRS_PER_NODE = 4
-MOST_TURNS = 6
+#: Shingles are counted in so many slots, to tell rare ones from common ones. The table has this size for any input.
+SLOTS = 1 << 18
+#: Nodes that share a rare shingle are compared in blocks of about this size, each a task's own key.
+BLOCK_NODES = 256
 _SEEDS = mix(np.arange(2 * BANDS * ROWS, dtype=np.uint64))
 
 
@@ -122,6 +123,52 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * F.col("common") >= percent * every).select("a", "b")
 
 
+def _rarest_first(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, as many as hold one of every set that is ``percent`` similar."""
+    order = np.lexsort((shingles, counts[shingles & (SLOTS - 1)]))
+    return shingles[order[: len(shingles) + 1 - -(-percent * len(shingles) // 100)]]
+
+
+def _pairs_across(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes of different components that may be ``percent`` similar; every pair that is so is among them.
+
+    All sets are sorted by one order, rare shingles first. The first shingle that two sets share then bounds what they
+    have in common: it and what follows it in the shorter rest.
+    """
+    slots = apart.select(F.explode("shingles").alias("shingle")).groupBy(
+        F.col("shingle").bitwiseAND(SLOTS - 1).alias("slot")).count().collect()
+    counts = np.zeros(SLOTS, np.int64)
+    for slot, count in slots:
+        counts[slot] = count
+    shared = apart.sparkSession.sparkContext.broadcast(counts)
+
+    def rare_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s.values.to_numpy() for s in batch.column("shingles")]
+            rare = [_rarest_first(s, shared.value, percent) for s in sets]
+            row = np.repeat(np.arange(len(sets)), [len(r) for r in rare])
+            rest = [np.arange(len(s), len(s) - len(r), -1) for s, r in zip(sets, rare)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([np.empty(0, np.int64), *rare])), batch.column("node").take(pa.array(row)),
+                 batch.column("component").take(pa.array(row)),
+                 pa.array(np.array([len(s) for s in sets], np.int64)[row]),
+                 pa.array(np.concatenate([np.empty(0, np.int64), *rest]))],
+                ["shingle", "node", "component", "size", "rest"])
+
+    rare = _written(apart.mapInArrow(rare_rows, "shingle long, node binary, component binary, size long, rest long"),
+                    "rare-shingles")
+    meeting = rare.groupBy("shingle").agg(
+        F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "low != high").select("shingle", F.ceil(F.col("members") / BLOCK_NODES).cast("int").alias("blocks"))
+    rare = rare.join(meeting, "shingle")
+    a = rare.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    b = rare.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    possible = (100 + percent) * F.least("a.rest", "b.rest") >= percent * (F.col("a.size") + F.col("b.size"))
+    return a.alias("a").join(b.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.block") == F.col("b.block"))
+                             & (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & possible
+                             ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
 def find_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", percent: int = 75) -> DataFrame:
     """Near-duplicate group of each document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -134,9 +181,9 @@ def find_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
     sketched = _written(source.mapInArrow(_sketch_rows, "id long, n_shingles long, node binary, bands array<long>"),
                         "sketches")
     nodes = _written(sketched.where("node is not null and id is not null").groupBy("node").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")), "sketch-nodes")
+        F.min("id").alias("id"), F.first("bands").alias("bands")), "sketch-nodes")
 
-    entries = nodes.select("node", "n", F.posexplode("bands").alias("band", "key"))
+    entries = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     crowded = entries.groupBy("band", "key").agg(F.count("*").alias("members")).where("members > 1")
     entries = _written(entries.join(crowded, ["band", "key"]), "sketch-buckets")
     # A node that meets many others is likely to be what they were copied from.
@@ -149,29 +196,13 @@ def find_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
     links = _written(_confirmed(pairs.where("a != b").distinct(), sets, percent), "near-links")
     groups = connect(links)
 
-    # Buckets in which several groups meet. While their pairs outnumber their nodes by far, each node is compared with
-    # one node of each bucket, another one every time; then, all that are left.
-    for turn in range(MOST_TURNS + 1):
-        grouped = entries.join(groups, "node", "left").select(
-            "band", "key", "node", "n", F.coalesce("component", "node").alias("component"))
-        parts = grouped.groupBy("band", "key", "component").agg(F.count("*").alias("part")).groupBy("band", "key").agg(
-            F.sum("part").alias("all"), F.sum(F.col("part") * F.col("part")).alias("inside"), F.count("*").alias("groups"))
-        mixed = parts.where("groups > 1")
-        open_ = _written(grouped.join(mixed, ["band", "key"]), "mixed-buckets")
-        total = mixed.agg(F.sum("all").alias("nodes"), F.sum((F.col("all") * F.col("all") - F.col("inside")) / 2).alias("pairs")).first()
-        last = turn == MOST_TURNS or (total["pairs"] or 0) <= PAIRS_PER_NODE * (total["nodes"] or 0)
-        other = open_.select("band", "key", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-        if not last:
-            picked = other.groupBy("band", "key").agg(F.max_by(
-                F.struct("b", "m", "other"), F.xxhash64("b", "band", F.lit(turn))).alias("picked"))
-            other = picked.select("band", "key", "picked.*")
-        order = F.col("node") < F.col("b") if last else F.lit(True)
-        fit = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-        rest = open_.join(other, ["band", "key"]).where(order & (F.col("component") != F.col("other")) & fit)
-        links = _written(links.union(_confirmed(rest.select(F.col("node").alias("a"), "b").distinct(), sets, percent)), "near-links")
-        groups = connect(links)
-        if last:
-            break
+    # Nodes of buckets in which several groups meet.
+    grouped = entries.join(groups, "node", "left").select("band", "key", "node", F.coalesce("component", "node").alias("component"))
+    mixed = grouped.groupBy("band", "key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+    apart = grouped.join(mixed, ["band", "key"], "left_semi").select("node", "component").distinct()
+    apart = _written(apart.join(sets, "node"), "sets-apart")
+    more = _confirmed(_pairs_across(apart, percent), sets, percent)
+    groups = connect(links.union(more))
 
     named = nodes.select("node", "id").join(groups, "node", "left").select(
         "node", "id", F.coalesce("component", "node").alias("component"))
