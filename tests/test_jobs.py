@@ -25,11 +25,16 @@ def test_feature_table_has_one_row_per_valid_order(spark, odd_dir):
 
 
 def test_forest_beats_majority_and_predicts_every_unlabelled_order(spark, sf001):
-    run = model_jobs.run_forest(spark, sf001, max_depth=8)
-    rep = {(r["metric"], r["class"]): r["value"] for r in run.report.collect()}
+    model_dir = os.path.join(tempfile.mkdtemp(prefix="forest-"), "model")
+    report = model_jobs.forest_train(spark, sf001, model_dir)
+    rep = {(r["metric"], r["class"]): r["value"] for r in report.collect()}
     n_true, n_false = rep[("support", "true")], rep[("support", "false")]
     assert rep[("accuracy", "all")] > max(n_true, n_false) / (n_true + n_false)
     assert all(0 <= v <= 1 for (m, _), v in rep.items() if m != "support")
+    predicted = model_jobs.forest_predict(spark, sf001, model_dir).collect()
+    unlabelled = reports.conform_orders(spark, sf001).join(reports.conform_labels(spark, sf001), "order_id", "left_anti")
+    assert sorted(r["order_id"] for r in predicted) == sorted(r["order_id"] for r in unlabelled.collect())
+    assert {r["tip"] for r in predicted} <= {True, False}
 
 
 def test_tip_prediction_keeps_template_whole(spark, sf001):
@@ -67,6 +72,25 @@ def test_order_ingest_is_exactly_once_across_restarts(spark, odd_dir):
     assert len({r[0] for r in got_rows}) == len(got_rows)
 
 
+def test_order_ingest_goes_on_after_a_first_file_without_valid_orders(spark):
+    folder, target = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-out-")
+    rows = "order_id bigint, user_id bigint, order_date timestamp_ntz"
+    # Orders made up for this test: the first file has no customer, the second is complete.
+    for user in ("null", "7"):
+        spark.sql(f"select 1L order_id, cast({user} as bigint) user_id, timestamp_ntz'2024-01-01 10:00:00' order_date").to(
+            spark.createDataFrame([], rows).schema).coalesce(1).write.mode("append").parquet(folder)
+        table = stream.ingest_orders(spark, folder, target)
+    assert [r["user_id"] for r in stream.read_ingested(spark, table).collect()] == [7]
+    assert spark.read.parquet(f"{target}/rejected").count() == 1
+
+
+def test_busy_filters_report_their_counts(spark, odd_dir, caplog):
+    caplog.set_level("INFO", logger="tipwise.reports")
+    kept = reports.busy_week_orders(spark, odd_dir, 100).count()
+    total = reports.conform_orders(spark, odd_dir).count()
+    assert f"removed {total - kept} orders, remaining {kept}" in caplog.text
+
+
 def test_hourly_stream_equals_batch_share(spark, odd_dir):
     got = stream.hourly_tip_share_stream(spark, odd_dir)
     want = (series_reports.hourly_tip_share(spark, odd_dir).filter(F.col("num_orders") > 0)
@@ -85,6 +109,8 @@ def test_validation_fails_on_missing_column(spark, sf001):
         pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
     with pytest.raises(ValueError, match="tip_labels.tip"):
         jobs.validate_inputs(spark, folder)
+    with pytest.raises(ValueError, match="tip_labels.tip"):
+        reports.input_validation_report(spark, folder)
 
 
 def test_label_imputation_keeps_labels_and_scores_every_unlabelled_order(spark, sf001):

@@ -3,6 +3,7 @@
 import pytest
 
 from tipwise.plans import features, reports
+from tipwise.plans.tables import Inputs
 
 
 def _plan(df) -> str:
@@ -19,7 +20,7 @@ def test_row_level_reports_have_no_single_partition_exchange(spark, sf001, name)
 
 
 def test_feature_table_has_no_python_evaluation(spark, sf001):
-    plan = _plan(features.all_features(spark, sf001))
+    plan = _plan(features.feature_table(Inputs(spark, sf001)))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 

@@ -25,11 +25,6 @@ def label_value(tip: Column) -> Column:
     return F.when(tip, F.lit(1.0)).otherwise(F.lit(0.0))
 
 
-def lines_in_context(lines: DataFrame, orders: DataFrame, labels: DataFrame) -> DataFrame:
-    """Lines with their order's user_id, order_date and label value ``y``."""
-    return label_lines(lines.join(orders.select("order_id", "user_id", "order_date"), "order_id"), labels)
-
-
 def label_lines(lines_with_orders: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the order's label ``tip`` and its value ``y`` (unlabelled counts as 0)."""
     return (lines_with_orders.join(labels.select("order_id", "tip"), "order_id", "left")
@@ -114,6 +109,22 @@ def user_unique_product_count_approx(orders: DataFrame, lines: DataFrame) -> Dat
             .agg(F.count(F.lit(1)).alias("approx_unique_products")))
 
 
+# ---------------------------------------------------------------- calendar
+
+def order_calendar_features(orders: DataFrame) -> DataFrame:
+    """Hour, weekday (Monday = 0), weekend flag and the cyclic hour and season of each order."""
+    hour_sin, hour_cos = cal.cyclic(cal.hour_of_day("order_date"), 24)
+    season_sin, season_cos = cal.cyclic(cal.month_of_year("order_date"), 12)
+    return orders.select(
+        "order_id",
+        cal.hour_of_day("order_date").alias("order_placed_hour"),
+        cal.day_of_week("order_date").alias("order_placed_dow"),
+        cal.is_weekend("order_date").cast("int").alias("order_is_weekend"),
+        hour_sin.alias("order_placed_hour_sin"), hour_cos.alias("order_placed_hour_cos"),
+        season_sin.alias("order_placed_season_sin"), season_cos.alias("order_placed_season_cos"),
+    )
+
+
 def user_purchase_habits(orders: DataFrame) -> DataFrame:
     """Most frequent hour, weekday and month per customer (ties go to the smallest).
 

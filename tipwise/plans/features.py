@@ -71,8 +71,17 @@ def feature_table(t: Inputs, stage_lines: bool = True) -> DataFrame:
                       *[fills.get(c, F.col(c)).alias(c) for c in FEATURE_COLUMNS], "tip")
 
 
-def all_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_table(Inputs(spark, data_dir))
+def all_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The feature table, written to ``path`` (default: a fresh scratch folder) and checked.
+
+    Fails unless the written table has exactly one row per valid order.
+    """
+    t = Inputs(spark, data_dir)
+    path = path or new_run_dir(spark, "features")
+    feature_table(t).write.mode("errorifexists").parquet(path)
+    written = spark.read.parquet(path)
+    check_grain(written, t.orders)
+    return written
 
 
 def check_grain(features: DataFrame, orders: DataFrame) -> None:

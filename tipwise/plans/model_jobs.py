@@ -52,16 +52,30 @@ def run_forest(spark: SparkSession, data_dir: str, features: DataFrame | None =
     return ForestRun(model, feats, report)
 
 
-def forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout accuracy and per-class precision, recall, F1 and support of the 100-tree forest."""
-    return run_forest(spark, data_dir).report
+def forest_train(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Holdout accuracy and per-class precision, recall, F1 and support of the 100-tree forest.
 
-
-def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted tip of every unlabelled valid order."""
+    The trained model is saved in ``model_dir`` (default: a fresh scratch
+    folder), from which ``forest_predict`` can score orders later.
+    """
     run = run_forest(spark, data_dir)
-    unlabelled = models.as_training_frame(run.features.filter(F.col("tip").isNull()), FEATURE_COLUMNS)
-    return models.predicted_labels(run.model, unlabelled).select("order_id", "tip")
+    model_dir = model_dir or new_run_dir(spark, "forest")
+    run.model.save(model_dir)
+    log.info("forest saved in %s", model_dir)
+    return run.report
+
+
+def forest_predict(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Predicted tip of every unlabelled valid order, by the forest saved in ``model_dir``.
+
+    Without a saved forest one is trained first, exactly as ``forest_train`` does.
+    """
+    if model_dir:
+        model, features = PipelineModel.load(model_dir), feature_table(Inputs(spark, data_dir))
+    else:
+        model, features, _ = run_forest(spark, data_dir)
+    unlabelled = models.as_training_frame(features.filter(F.col("tip").isNull()), FEATURE_COLUMNS)
+    return models.predicted_labels(model, unlabelled).select("order_id", "tip")
 
 
 def _ar_order(t: Inputs) -> int:

@@ -2,11 +2,14 @@
 
 These are the entry points a scheduler or notebook calls; they read the four
 inputs of ``data_dir`` (Parquet files named after the tables), conform them,
-and apply one operator. Nothing is collected to the driver.
+and apply one operator. Only single counts and the validation report's few
+rows reach the driver.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,11 @@ from tipwise.operators import labels as labels_ops
 from tipwise.operators import metrics
 from tipwise.operators import rates
 from tipwise.plans.tables import Inputs
+from tipwise.session import new_run_dir
 from tipwise.sources import inputs as src
 
+log = logging.getLogger("tipwise.reports")
+
 
 # ---------------------------------------------------------------- conformed inputs
 
@@ -36,10 +42,18 @@ def conform_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Presence, row count and null count of every required input column."""
+    """Presence, row count and null count of every required input column.
+
+    The report is written to the scratch folder first; then the job fails if a
+    required column is absent or a table has no rows.
+    """
     t = Inputs(spark, data_dir)
     tables = {name: t.raw(name) for name in src.INPUT_NAMES}
-    return src.required_column_report(spark, tables)
+    path = new_run_dir(spark, "input-validation")
+    src.required_column_report(spark, tables).write.parquet(path)
+    report = spark.read.parquet(path)
+    src.raise_on_invalid(report.collect())
+    return report
 
 
 def column_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,21 +211,30 @@ def tip_rate_by_elapsed_week(spark: SparkSession, data_dir: str, min_orders: int
     return rates.tip_rate_by_elapsed_week(t.orders, t.labelled, min_orders)
 
 
+def _busy_orders(orders: DataFrame, period: str, min_orders: int, start_col: str) -> DataFrame:
+    """Orders of busy periods; how many were removed and how many remain is logged."""
+    busy = rates.busy_period_orders(orders, period, min_orders, start_col)
+    counts = busy.report.first()
+    log.info("periods %s with %d orders or more: removed %d orders, remaining %d", period, min_orders,
+             counts["removed"], counts["remaining"])
+    return busy.kept
+
+
 def busy_day_orders(spark: SparkSession, data_dir: str, min_orders: int = 300) -> DataFrame:
-    return rates.busy_period_orders(Inputs(spark, data_dir).orders, "D", min_orders, "day_start").kept
+    return _busy_orders(Inputs(spark, data_dir).orders, "D", min_orders, "day_start")
 
 
 def busy_week_orders(spark: SparkSession, data_dir: str, min_orders: int = 1200) -> DataFrame:
-    return rates.busy_period_orders(Inputs(spark, data_dir).orders, "W", min_orders, "week_start").kept
+    return _busy_orders(Inputs(spark, data_dir).orders, "W", min_orders, "week_start")
 
 
 def busy_month_orders(spark: SparkSession, data_dir: str, min_orders: int = 3500) -> DataFrame:
-    return rates.busy_period_orders(Inputs(spark, data_dir).orders, "M", min_orders, "month_start").kept
+    return _busy_orders(Inputs(spark, data_dir).orders, "M", min_orders, "month_start")
 
 
 def busy_day_labelled_orders(spark: SparkSession, data_dir: str, min_orders: int = 10) -> DataFrame:
     labelled = Inputs(spark, data_dir).labelled.select("order_id", "user_id", "order_date", "tip")
-    return rates.busy_period_orders(labelled, "D", min_orders, "day_start").kept
+    return _busy_orders(labelled, "D", min_orders, "day_start")
 
 
 def department_monthly_tip_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,11 @@ def order_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
+def _written_rows(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """Order rows written so far with one column more; none if a run stopped before its first data file."""
+    return spark.read.schema(f"order_id bigint, user_id bigint, order_date timestamp_ntz, {column}").parquet(path)
+
+
 def _ingest_batch(spark: SparkSession, table: str, rejected: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -52,12 +57,12 @@ def _ingest_batch(spark: SparkSession, table: str, rejected: str):
         if path_exists(spark, table):
             # Repeats are exact copies, so only the batch's own days can hold them: read just those partitions.
             days = [r[0] for r in fresh.select("order_day").distinct().collect()]
-            seen = spark.read.parquet(table).filter(F.col("order_day").isin(days)).select("order_day", "order_id")
+            seen = _written_rows(spark, table, "order_day date").filter(F.col("order_day").isin(days)).select("order_day", "order_id")
             fresh = fresh.join(seen, ["order_day", "order_id"], "left_anti")
         fresh.write.mode("append").partitionBy("order_day").parquet(table)
         bad = batch.filter(~ok).distinct()
         if path_exists(spark, rejected):
-            bad = bad.subtract(spark.read.parquet(rejected).select(*batch.columns))
+            bad = bad.subtract(_written_rows(spark, rejected, "reason string").select(*batch.columns))
         reason = F.when(F.col("user_id").isNull() & F.col("order_date").isNull(), "null user_id and order_date") \
             .when(F.col("user_id").isNull(), "null user_id").otherwise("null order_date")
         bad.withColumn("reason", reason).write.mode("append").parquet(rejected)
@@ -82,7 +87,7 @@ def ingest_orders(spark: SparkSession, source: str, target: str, max_files_per_t
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("order_id", "user_id", "order_date")
+    return _written_rows(spark, table, "order_day date").select("order_id", "user_id", "order_date")
 
 
 def order_stream_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
