@@ -185,6 +185,33 @@ def test_fingerprints(spark, docs):
         assert near[r["fingerprint"]] == sum((bits ^ int(o["fingerprint"], 16)).bit_count() <= 6 for o in found)
 
 
+def test_near_copies_count_as_near(spark, tmp_path):
+    rng = random.Random(11)
+    texts = [_text(rng, 200) for _ in range(40)]
+    for text in texts[:20]:
+        words = text.split()
+        for at in (30, 90, 150):
+            words[at] = "changed"
+        texts.append(" ".join(words))
+    rows = [(20 * i, text) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"] // 20: r["n_within_radius"] for r in fingerprints.document_fingerprints(spark, str(tmp_path)).collect()}
+    assert found == {i: 1 if 20 <= i < 40 else 2 for i in range(60)}
+
+
+@pytest.mark.parametrize("radius", [0, 1, 3, 16, 24])
+def test_search_within_a_radius_is_exact(spark, monkeypatch, radius):
+    monkeypatch.setattr(fingerprints, "KEY_MEMBERS", 50)
+    rng = random.Random(radius)
+    base = [rng.getrandbits(128) for _ in range(6)]
+    values = [rng.choice(base) ^ sum(1 << i for i in rng.sample(range(128), rng.randint(0, radius + 2))) for _ in range(400)]
+    table = spark.createDataFrame([(f"{v:032x}",) for v in values] + [(None,)], "fingerprint string")
+    found = fingerprints.count_within_radius(table, table.limit(60), radius).collect()
+    assert len(found) == len(set(values[:60]))
+    for r in found:
+        assert r["n_within_radius"] == sum((int(r["fingerprint"], 16) ^ v).bit_count() <= radius for v in values)
+
+
 def test_identity_terms_do_not_count_as_toxic(spark):
     rng = random.Random(3)
     rows = [(i, _text(rng, 12) + (" idiot muslims" if i % 2 else " christians" if i % 4 else ""), "en", "") for i in range(400)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,12 @@ from tipwise.session import new_run_dir
 BITS = 128
 #: Terms are runs of so many words.
 TERM_WORDS = 2
+#: Near copies, with three quarters of all their five-word shingles in common, differ in 5 to 28 bits: 66 of 67 measured
+#: pairs in 24 at most, half of them in 13. Unrelated texts differ in about 64.
+RADIUS = 24
+#: Documents that share a key are compared in parts of about this size, each a task's own key.
+KEY_MEMBERS = 8192
+PAIRS_AT_ONCE = 1 << 18
 _SECOND_HALF = np.uint64(0xD1B54A32D192ED03)
 
 
@@ -111,38 +117,100 @@ def compare_with_neighbours(docs: DataFrame) -> DataFrame:
     return done.where("edge is null").select(*_RESULT).unionByName(rest)
 
 
-def count_within_radius(fingerprints: DataFrame, queries: DataFrame, radius: int = 3) -> DataFrame:
+def _blocks(radius: int) -> list[tuple[int, int]]:
+    """Bit masks that share out a fingerprint, each with the number of bits that may differ below it.
+
+    Those numbers plus one each exceed the radius in sum, so whatever lies within it keeps to one of them at least.
+    """
+    count = max(2, radius // 2 + 1)
+    ends = [i * BITS // count for i in range(count + 1)]
+    return [((1 << end) - (1 << start), int(i <= radius - count)) for i, (start, end) in enumerate(zip(ends, ends[1:]))]
+
+
+def _halves(bits: int) -> tuple[int, int]:
+    """The high and the low 64 bits as signed numbers."""
+    return tuple(int.from_bytes(half, signed=True) for half in (bits.to_bytes(16)[:8], bits.to_bytes(16)[8:]))
+
+
+def _with_keys(rows: DataFrame, radius: int, changed: bool) -> DataFrame:
+    """Each row once per block, with the block's bits as ``key``; if ``changed``, also with each bit flipped that may differ."""
+    entries = []
+    for block, (mask, free) in enumerate(_blocks(radius)):
+        flips = [1 << i for i in range(BITS) if mask >> i & 1] if changed and free else []
+        entries += [(block, *_halves(mask), *_halves(flip)) for flip in [0, *flips]]
+    names = ("block", "mask_high", "mask_low", "flip_high", "flip_low")
+    table = F.array(*[F.struct(*[F.lit(x).cast("long").alias(c) for x, c in zip(entry, names)]) for entry in entries])
+    # A block has 64 bits at most, so its parts of both halves do not overlap.
+    key = (F.col("high").bitwiseXOR(F.col("at.flip_high")).bitwiseAND(F.col("at.mask_high"))).bitwiseOR(
+        F.col("low").bitwiseXOR(F.col("at.flip_low")).bitwiseAND(F.col("at.mask_low")))
+    return rows.withColumn("at", F.explode(table)).select("high", "low", "n", F.col("at.block").alias("block"), key.alias("key"))
+
+
+def _count_pairs(radius: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts, for the queries (``n`` = 0) among the members of a key, the documents within the radius."""
+    masks = [(*np.array(_halves(mask), np.int64).view(np.uint64), free) for mask, free in _blocks(radius)]
+
+    def distance(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(high) + np.bitwise_count(low)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.empty((3, 0), np.int64)]
+            for block, members in zip(batch.column("block").to_pylist(), batch.column("members")):
+                high, low, n = (members.values.field(c).to_numpy().view(np.uint64) for c in ("high", "low", "n"))
+                asked, there = np.flatnonzero(n == 0), np.flatnonzero(n)
+                for some in np.array_split(asked, -(-len(asked) * len(there) // PAIRS_AT_ONCE)):
+                    a, b = high[some, None] ^ high[there], low[some, None] ^ low[there]
+                    query, doc = np.nonzero(distance(a, b) <= radius)
+                    a, b = a[query, doc], b[query, doc]
+                    # A pair may meet in several blocks: it counts in the first of them only.
+                    first = np.ones(len(query), bool)
+                    for mask_high, mask_low, free in masks[:block]:
+                        first &= distance(a & mask_high, b & mask_low) > free
+                    total = np.bincount(query[first], n[there[doc[first]]], len(some)).astype(np.int64)
+                    found.append(np.stack([high[some].view(np.int64), low[some].view(np.int64), total])[:, total > 0])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], ["high", "low", "n"])
+
+    return count
+
+
+def count_within_radius(fingerprints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
     """How many documents lie within ``radius`` bits of each query's fingerprint, the query's own included.
 
-    Both tables have ``fingerprint`` (32 hex digits). The bits are cut into ``radius + 1`` blocks: whatever lies
-    within the radius agrees with the query in one block at least, so each block has a table keyed by its bits.
-    Equal fingerprints are counted first, so that copies meet a query once. Returns one row per distinct query
-    fingerprint; null fingerprints have none.
+    Both tables have ``fingerprint`` (32 hex digits). The bits are cut into about ``radius / 2`` blocks: whatever lies
+    within the radius differs from the query in one bit at most in one of them. Documents are keyed by the bits of
+    each block, queries also by those with one bit flipped, and only what shares a key is compared. Equal fingerprints
+    are counted first, so that copies meet a query once, and crowded keys are split. Returns one row per distinct
+    query fingerprint that has a document near it; null fingerprints have none.
     """
-    width = -(-BITS // 4 // (radius + 1))
-
-    def tables(rows: DataFrame, *more: str) -> DataFrame:
-        halves = [F.conv(F.substring("fingerprint", at, 16), 16, -10).cast("long") for at in (1, 17)]
-        blocks = F.array(*[F.struct(F.lit(i).alias("block"), F.substring("fingerprint", 1 + i * width, width).alias("bits"))
-                           for i in range(radius + 1)])
-        return rows.select("fingerprint", *more, halves[0].alias("high"), halves[1].alias("low"),
-                           F.explode(blocks).alias("key")).select("*", "key.*").drop("key")
-
-    counted = fingerprints.where("fingerprint is not null").groupBy("fingerprint").agg(F.count("*").alias("n"))
-    asked = queries.where("fingerprint is not null").select("fingerprint").distinct()
-    a, b = tables(asked).alias("a"), tables(counted, "n").alias("b")
-    near = a.join(b, ["block", "bits"]).where(
-        F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high")))
-        + F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low"))) <= radius)
-    # A pair may agree in several blocks: it counts in the first of them only.
-    agree = [F.substring("a.fingerprint", 1 + i * width, width) == F.substring("b.fingerprint", 1 + i * width, width)
-             for i in range(radius + 1)]
-    first = F.coalesce(*[F.when(same, i) for i, same in enumerate(agree)])
-    return near.where(first == F.col("block")).groupBy(F.col("a.fingerprint").alias("fingerprint")).agg(
-        F.sum("b.n").alias("n_within_radius"))
-
-
-def document_fingerprints(spark: SparkSession, data_dir: str, radius: int = 3) -> DataFrame:
+    def halves(rows: DataFrame) -> DataFrame:
+        return rows.where("fingerprint is not null").select(*[
+            F.conv(F.substring("fingerprint", at, 16), 16, -10).cast("long").alias(c) for at, c in ((1, "high"), (17, "low"))])
+
+    spark = fingerprints.sparkSession
+    path = new_run_dir(spark, "distinct-fingerprints")
+    halves(fingerprints).groupBy("high", "low").agg(F.count("*").alias("n")).write.parquet(path)
+    there = _with_keys(spark.read.parquet(path), radius, changed=False)
+    asked = _with_keys(halves(queries).distinct().withColumn("n", F.lit(0).cast("long")), radius, changed=True)
+
+    # At most one row per so many keyed documents.
+    crowded = F.broadcast(there.groupBy("block", "key").agg(F.count("*").alias("members")).where(
+        F.col("members") > KEY_MEMBERS).select("block", "key", F.ceil(F.col("members") / KEY_MEMBERS).alias("parts")))
+    parts = F.coalesce("parts", F.lit(1).cast("long"))
+    there = there.join(crowded, ["block", "key"], "left").withColumn("part", F.pmod(F.xxhash64("high", "low"), parts))
+    asked = asked.join(crowded, ["block", "key"], "left").withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    columns = ["block", "key", "part", "high", "low", "n"]
+    met = there.select(columns).union(asked.select(columns)).groupBy("block", "key", "part").agg(
+        F.collect_list(F.struct("high", "low", "n")).alias("members"), F.min("n").alias("least"), F.max("n").alias("most"))
+    counts = met.where("least = 0 and most > 0").select("block", "members").mapInArrow(
+        _count_pairs(radius), "high long, low long, n long")
+    digits = [F.lpad(F.lower(F.hex(c)), 16, "0") for c in ("high", "low")]
+    return counts.groupBy("high", "low").agg(F.sum("n").alias("n_within_radius")).select(
+        F.concat(*digits).alias("fingerprint"), "n_within_radius")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str, radius: int = RADIUS) -> DataFrame:
     """Fingerprints of all documents; each whose id is divisible by 20 also gets the number of documents near it."""
     path = new_run_dir(spark, "document-fingerprints")
     compare_with_neighbours(spark.read.parquet(f"{data_dir}/documents.parquet")).write.parquet(path)
