@@ -143,6 +143,19 @@ def test_binomial_tail_is_exact(spark):
         assert r["p"] == pytest.approx(1.0 if r["k"] >= 0.05 * r["n"] else exact, rel=1e-9)
 
 
+def test_all_rules_together_keep_to_the_risk(spark):
+    # Each rule meets other documents: one in a thousand above all its cutoffs, five above the strictest only.
+    place = F.col("id") % 1000
+    good = spark.range(20000).select(F.lit("en").alias("lang"), *[
+        F.when(place == 10 * i, 2 * cutoffs[0]).when(place.between(10 * i + 1, 10 * i + 5), (cutoffs[-1] + cutoffs[-2]) / 2)
+        .otherwise(0.0).alias(rule) for i, (rule, cutoffs) in enumerate(quality.CUTOFFS.items())])
+    [chosen] = quality.certified_cutoffs(good, "lang", 0.01, 0.05).collect()
+    rejected = F.lit(False)
+    for rule in quality.CUTOFFS:
+        rejected = rejected | (F.col(rule) > chosen[f"most_{rule}"])
+    assert 0 < good.where(rejected).count() <= 0.01 * 20000
+
+
 def test_repeated_words(spark, docs):
     rows = spark.createDataFrame([(1, "a b c x a b c d", "en", ""), (2, "a a a a", "en", ""), (3, None, "en", "")], SCHEMA)
     assert {r["doc_id"]: r["n_repeat_words"] for r in quality.measure(rows).collect()} == {1: 6, 2: 4, 3: 0}

@@ -2,9 +2,10 @@
 
 Fixed base rules reject documents that are too short or mostly repeat themselves. Further rules compare a share or
 mean with a cutoff, and each stratum (language) gets its own: the strictest one for which labelled good documents
-prove that at most ``max_risk`` of the good ones are rejected. The proof is an exact binomial test. Cutoffs are
-tested from the most lenient on, up to the first that fails, which needs no correction among them; across strata
-and rules the error level is shared out equally (Bonferroni). A stratum with too few labels rejects nothing more.
+prove that all rules together reject at most ``max_risk`` of the good ones. The proof is an exact binomial test of
+each rule at its equal share of that risk, as a document goes if any rule rejects it. Cutoffs are tested from the most
+lenient on, up to the first that fails, which needs no correction among them; across strata and rules the error level
+is shared out equally (Bonferroni). A stratum with too few labels rejects nothing more.
 """
 
 from __future__ import annotations
@@ -124,7 +125,7 @@ def certified_cutoffs(good: DataFrame, stratum: str, max_risk: float, error: flo
     tests = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(i).alias("step"), F.col(f"{rule}_{i}").alias("hits"))
                       for rule, cutoffs in CUTOFFS.items() for i in range(len(cutoffs))])
     tested = counted.select("stratum", "n", F.explode(tests).alias("test")).select(
-        "stratum", "test.*", "n").withColumn("fails", binomial_tail(F.col("hits"), F.col("n"), max_risk) > level)
+        "stratum", "test.*", "n").withColumn("fails", binomial_tail(F.col("hits"), F.col("n"), max_risk / len(CUTOFFS)) > level)
     # The number of steps before the first that fails, by rule.
     held = tested.groupBy("stratum").agg(*[
         F.coalesce(F.min(F.when((F.col("rule") == rule) & F.col("fails"), F.col("step"))), F.lit(len(cutoffs))).alias(rule)
