@@ -22,9 +22,23 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id."""
-    dropped = near_duplicates.find_near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates: that with the smallest id; rows without an id all stay.
+
+    Rows that share an id are told apart by their text's hash, and of exact repeats one row stays.
+    """
+    verdicts = near_duplicates.find_near_duplicates(docs).where("doc_id is not null").groupBy("doc_id", "text_hash").agg(
+        F.min("kept").alias("_kept"), F.count("*").alias("_rows")).where("not _kept or _rows > 1")
+    # Written, so that its size is known when the joins are planned.
+    path = new_run_dir(spark, "near-duplicate-verdicts")
+    verdicts.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_kept").write.parquet(path)
+    verdicts = spark.read.parquet(path)
+    keyed = docs.withColumn("_tag", F.xxhash64(F.coalesce("text", F.lit(""))))
+    same = (F.col("doc_id") == F.col("_id")) & (F.col("_tag") == F.col("_hash"))
+    once = keyed.join(verdicts, same, "left_anti")
+    repeated = verdicts.where("_kept")
+    if repeated.isEmpty():
+        return once.select(*docs.columns)
+    return once.union(keyed.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_tag"])).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tipwise.llm import (archives, fingerprints, licenses, mixing, near_duplicates, prefix_bpe, quality, substrings,
                          token_counts, toxicity)
 
@@ -83,6 +84,18 @@ def test_near_duplicates(docs):
     assert found[20]["n_shingles"] == 1 and found[15]["kept"]
 
 
+def test_rows_that_share_an_id_are_judged_by_their_text(spark):
+    rng = random.Random(21)
+    first, second, third = (_text(rng, 80) for _ in range(3))
+    near = first.replace(first.split()[40], "changed", 1)
+    rows = [(1, first), (2, near), (2, second), (3, third), (3, third), (4, near), (4, first), (5, None), (5, ""), (None, third)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == [(0, third), (1, first), (2, second), (3, third), (5, "")]
+    # Both texts of the smallest id are near copies of each other.
+    pair = spark.createDataFrame([(4, near), (4, first), (6, first)], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, pair, "").collect()] == [4]
+
+
 def test_texts_around_one_passage_and_chained_copies(spark):
     rng = random.Random(9)
     passage, chain = _text(rng, 90), [_text(rng, 120).split()]

@@ -71,8 +71,8 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nodes.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
             keys.append(band_keys(shingles) if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()),
-             pa.array(keys, pa.list_(pa.int64()))], ["id", "n_shingles", "node", "bands"])
+            [batch.column("id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()),
+             pa.array(keys, pa.list_(pa.int64()))], ["id", "text_hash", "n_shingles", "node", "bands"])
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,18 +170,21 @@ def _pairs_across(apart: DataFrame, percent: int) -> DataFrame:
 
 
 def find_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", percent: int = 75) -> DataFrame:
-    """Near-duplicate group of each document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+    """Near-duplicate group of each document: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked if their sets of five-word shingles (A-Z as a-z; a shorter text is one shingle) have
     ``percent`` of all their members in common. ``component_id`` is the smallest id reachable over links, and only
-    that document is ``kept``. Null and blank texts have no shingles and are linked with nothing; rows without an id
-    are kept and never stand for a group. Every row is returned, repeated ones included.
+    that document is ``kept``. ``text_hash`` (``xxhash64``) tells texts apart that share an id; of those in one group
+    the smallest hash is kept. Null and blank texts have no shingles and are linked with nothing; rows without an id
+    are kept and never stand for a group. Every row is returned, exact repeats with the verdict of the first.
     """
     source = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"))
-    sketched = _written(source.mapInArrow(_sketch_rows, "id long, n_shingles long, node binary, bands array<long>"),
-                        "sketches")
+    hashed = source.withColumn("text_hash", F.xxhash64(F.col("data")))
+    sketched = _written(hashed.mapInArrow(
+        _sketch_rows, "id long, text_hash long, n_shingles long, node binary, bands array<long>"), "sketches")
     nodes = _written(sketched.where("node is not null and id is not null").groupBy("node").agg(
-        F.min("id").alias("id"), F.first("bands").alias("bands")), "sketch-nodes")
+        F.min(F.struct("id", "text_hash")).alias("least"), F.first("bands").alias("bands")).select(
+        "node", "least.id", "least.text_hash", "bands"), "sketch-nodes")
 
     entries = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     crowded = entries.groupBy("band", "key").agg(F.count("*").alias("members")).where("members > 1")
@@ -204,16 +207,19 @@ def find_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
     more = _confirmed(_pairs_across(apart, percent), sets, percent)
     groups = connect(links.union(more))
 
-    named = nodes.select("node", "id").join(groups, "node", "left").select(
-        "node", "id", F.coalesce("component", "node").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    ids = named.join(smallest, "component").select("node", "component_id")
+    named = nodes.select("node", "id", "text_hash").join(groups, "node", "left").select(
+        "node", "id", "text_hash", F.coalesce("component", "node").alias("component"))
+    smallest = named.groupBy("component").agg(F.min(F.struct("id", "text_hash")).alias("least"))
+    ids = named.join(smallest, "component").select(
+        "node", F.col("least.id").alias("component_id"), F.col("least.text_hash").alias("kept_hash"))
     found = sketched.join(ids, "node", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
-    return found.select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"),
-                        component.eqNullSafe(F.col("id")).alias("kept"))
+    kept = component.eqNullSafe(F.col("id")) & F.coalesce(F.col("kept_hash") == F.col("text_hash"), F.lit(True))
+    return found.select(F.col("id").alias("doc_id"), "text_hash", "n_shingles", component.alias("component_id"),
+                        kept.alias("kept"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document, at a similarity of 0.75 or more."""
-    return find_near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return find_near_duplicates(docs).drop("text_hash")
