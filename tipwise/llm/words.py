@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 #: Distinct words remembered per worker before the memory is emptied.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_A = np.uint64(0xBF58476D1CE4E5B9)
@@ -32,13 +32,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def known_word_hashes(words: list[bytes]) -> np.ndarray:
+    """64-bit hash of each word, in order."""
+    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+
+
 def word_hashes(text: bytes | None) -> np.ndarray:
     """64-bit hash of each word of a UTF-8 text, in order.
 
     Words are runs of anything but ASCII white space; A-Z count as a-z. Null and blank texts have none.
     """
-    words = text.lower().split() if text else []
-    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    return known_word_hashes(text.lower().split() if text else [])
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
