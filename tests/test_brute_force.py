@@ -57,7 +57,7 @@ def test_running_rates_equal_the_definition(spark):
                                       "department string, user_id long, order_date timestamp_ntz, y double")
     cases = [
         (feat.running_tip_rate(ctx, ["department"], "r"), _brute_rows(rows, [4])),
-        (feat.running_tip_rate(ctx, ["aisle"], "r", bucket="H"), _brute_rows(rows, [3])),
+        (feat.running_tip_rate(ctx, ["aisle"], "r"), _brute_rows(rows, [3])),
         (feat.running_tip_rate(ctx, ["user_id", "product_id"], "r"), _brute_rows(rows, [5, 1])),
         (feat.strict_running_tip_rate(ctx, ["department"], "r"), _brute_rows(rows, [4], strict=True)),
     ]

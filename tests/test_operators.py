@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tipwise.functions import sarima
 from tipwise.functions.curves import fit_curve
 from tipwise.operators import autocorr, metrics, models, series, trend
-from tipwise.operators.sequence import exact_median, exclusive_running_sums, global_lags, keyed_lags
+from tipwise.operators.sequence import exact_median, exclusive_running_sums, global_lags, keyed_lags, running_sums
 
 
 def test_keyed_lags_match_plain_window_with_a_hot_key(spark):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipwise.functions import calendar as cal
-from tipwise.operators.sequence import exact_median, exclusive_running_sums, keyed_lags
+from tipwise.operators.sequence import exact_median, keyed_lags, running_sums
 from tipwise.sources.schemas import ALCOHOL_DEPARTMENT, DEFAULT_TIP_RATE
 
 USER_ORDER = ["order_date", "order_id"]
@@ -51,8 +51,9 @@ def order_basket_stats(orders: DataFrame, lines: DataFrame, flag_department: str
         F.count(F.lit(1)).alias("order_line_count"),
         F.max(F.when(F.col("department") == flag_department, 1).otherwise(0)).alias("order_has_alcohol"),
         F.count("product_id").alias("order_product_count"),
-        F.count_distinct("department").alias("order_unique_dept_count"),
-        F.count_distinct("aisle").alias("order_unique_aisle_count"),
+        # Baskets are small; a set each costs less than a copy of the lines per distinct count.
+        F.size(F.collect_set("department")).alias("order_unique_dept_count"),
+        F.size(F.collect_set("aisle")).alias("order_unique_aisle_count"),
     )
     out = orders.select("order_id").join(per_order, "order_id", "left")
     return out.select(
@@ -207,7 +208,7 @@ def _order_rate(per_block: DataFrame, ctx: DataFrame | None, out_col: str, defau
 
 
 def running_tip_rate(ctx: DataFrame, keys: Sequence[str], out_col: str, default: float = DEFAULT_TIP_RATE,
-                     bucket: str = "D", every_order: bool = True) -> DataFrame:
+                     every_order: bool = True) -> DataFrame:
     """Per order: mean over its lines of the tipped share of earlier lines of the same key.
 
     Within a key, lines are ordered by (order_date, order_id, add_to_cart_order,
@@ -218,19 +219,17 @@ def running_tip_rate(ctx: DataFrame, keys: Sequence[str], out_col: str, default:
     The lines of one order and key are consecutive in that order and share
     ``y``, so they are collapsed into one block (k lines). With C lines and S
     tipped before the block, its j-th line (j = 0..k-1) has rate
-    (S + j*y) / (C + j). C and S come from two-level running sums over
-    (key, time bucket), so a key holding a third of all lines is still spread
-    over many tasks. A (key, day) slice holds at most one day of one key, a
-    bounded share of the data whatever its size; ``bucket="H"`` splits finer.
+    (S + j*y) / (C + j). C and S come from running sums over blocks of equal
+    size, so neither a key holding a third of all lines nor its busiest day
+    sets the size of a task.
     """
     kcols = list(keys)
     keyed = ctx.filter(F.lit(True) if not kcols else
                        F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in kcols)))
     blocks = (keyed.groupBy(*kcols, "order_date", "order_id")
               .agg(F.count(F.lit(1)).alias("_k"), F.max("y").alias("_y"))
-              .withColumn("_bucket", cal.period_start("order_date", bucket))
               .withColumn("_ks", F.col("_k") * F.col("_y")))
-    ranked = exclusive_running_sums(blocks, kcols, "_bucket", USER_ORDER, ["_k", "_ks"])
+    ranked = running_sums(blocks, kcols, USER_ORDER, ["_k", "_ks"])
     c = F.col("_k_before").cast("double")
     s = F.col("_ks_before").cast("double")
     y = F.col("_y")
@@ -243,8 +242,7 @@ def running_tip_rate(ctx: DataFrame, keys: Sequence[str], out_col: str, default:
 
 
 def strict_running_tip_rate(ctx: DataFrame, keys: Sequence[str], out_col: str,
-                            default: float = DEFAULT_TIP_RATE, bucket: str = "D",
-                            every_order: bool = True) -> DataFrame:
+                            default: float = DEFAULT_TIP_RATE, every_order: bool = True) -> DataFrame:
     """Leak-free variant: the prior rate of a line counts only lines of strictly earlier order times.
 
     Lines of the same order, and of other orders placed in the same second,
@@ -253,9 +251,8 @@ def strict_running_tip_rate(ctx: DataFrame, keys: Sequence[str], out_col: str,
     kcols = list(keys)
     keyed = ctx.filter(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in kcols)))
     per_ts = (keyed.groupBy(*kcols, "order_date")
-              .agg(F.count(F.lit(1)).alias("_k"), F.sum("y").alias("_ks"))
-              .withColumn("_bucket", cal.period_start("order_date", bucket)))
-    ranked = exclusive_running_sums(per_ts, kcols, "_bucket", ["order_date"], ["_k", "_ks"])
+              .agg(F.count(F.lit(1)).alias("_k"), F.sum("y").alias("_ks")))
+    ranked = running_sums(per_ts, kcols, ["order_date"], ["_k", "_ks"])
     rates = ranked.select(*kcols, "order_date",
                           F.when(F.col("_k_before") > 0, F.col("_ks_before") / F.col("_k_before")).alias("_rate"))
     blocks = keyed.groupBy(*kcols, "order_date", "order_id").agg(F.count(F.lit(1)).alias("_k"))

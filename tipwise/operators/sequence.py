@@ -7,10 +7,12 @@ accounts hold many orders each, so the operators here split the work:
 - ``exclusive_running_sums``: running totals in two levels. Totals per
   (key, bucket) are prefix-summed on a small table; rows then only need a
   window inside their (key, bucket) slice.
-- ``global_lags`` / ``keyed_lags``: lags over a global order computed in
-  range-partitioned blocks of equal size; the last rows of each block are
-  carried into the next one. Per-key lags are global lags masked where the
-  previous row belongs to another key, so a hot key spreads over many blocks.
+- ``running_sums``: the same totals over range-partitioned blocks of equal
+  size, each of which carries its last key's total on to the next.
+- ``global_lags`` / ``keyed_lags``: lags over a global order, computed in such
+  blocks; the last rows of each block are copied into the next one. Per-key
+  lags are global lags masked where the previous row belongs to another key,
+  so a hot key spreads over many blocks.
 - ``exact_median``: an exact median from value counts and
   two-level prefix sums, without gathering all values in one task.
 """
@@ -22,7 +24,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tipwise.session import scratch_root
+from tipwise.session import new_run_dir
+
+#: Column that numbers the blocks of ``range_blocks``.
+BLOCK = "_block"
 
 
 def _window(keys: Sequence[str]):
@@ -52,47 +57,79 @@ def exclusive_running_sums(df: DataFrame, keys: Sequence[str], bucket: str, orde
     return out.drop(*[f"_off_{c}" for c in sum_cols], *[f"_in_{c}" for c in sum_cols])
 
 
-def _block_count(df: DataFrame, n_blocks: int | None) -> int:
-    if n_blocks:
-        return n_blocks
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def range_blocks(df: DataFrame, order_cols: Sequence[str], n_blocks: int | None = None) -> DataFrame:
+    """``df`` with ``BLOCK``: contiguous blocks of about equal size in the order of ``order_cols``.
+
+    Written to the scratch folder and read back, so that a row's block stays fixed when a task is run again. Rows
+    equal in all of ``order_cols`` share a block.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "blocks")
+    n_blocks = n_blocks or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    df.repartitionByRange(n_blocks, *order_cols).withColumn(BLOCK, F.spark_partition_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def running_sums(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], sum_cols: Sequence[str],
+                 suffix: str = "_before", n_blocks: int | None = None) -> DataFrame:
+    """Add ``<c><suffix>``: the sum of ``c`` over earlier rows of the same keys, 0 for the first.
+
+    Rows must be unique on keys + order_cols and keys non-null. The rows are dealt into blocks of equal size in this
+    order, whatever the keys, so a key or a day that holds most rows spreads over many tasks. Only a block's first
+    key can have rows in earlier blocks, and only its last key can have some in later ones; what is carried from
+    block to block is therefore one row each.
+    """
+    blocks = range_blocks(df, [*keys, *order_cols], n_blocks)
+    key = F.struct(*keys)
+    edges = blocks.groupBy(BLOCK).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    last = (blocks.join(F.broadcast(edges), BLOCK).where(key == F.col("_last"))
+            .groupBy(BLOCK, F.col("_last").alias("_key")).agg(*[F.sum(c).alias(c) for c in sum_cols]))
+    first = edges.select(BLOCK, F.col("_first").alias("_key"), *[F.lit(None).cast(last.schema[c].dataType).alias(c) for c in sum_cols],
+                         F.lit(True).alias("_receives"))
+    earlier = Window.partitionBy("_key").orderBy(BLOCK).rangeBetween(Window.unboundedPreceding, -1)
+    carried = (last.withColumn("_receives", F.lit(False)).unionByName(first)
+               .select(BLOCK, "_key", "_receives", *[F.sum(c).over(earlier).alias(f"_carried_{c}") for c in sum_cols])
+               .where("_receives").drop("_receives"))
+    inner = Window.partitionBy(BLOCK, *keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    sums = [(F.coalesce(F.sum(c).over(inner), F.lit(0))
+             + F.when(key == F.col("_key"), F.coalesce(f"_carried_{c}", F.lit(0))).otherwise(0)).alias(f"{c}{suffix}")
+            for c in sum_cols]
+    return blocks.join(F.broadcast(carried), BLOCK).select(*df.columns, *sums)
+
+
+def _handed_on(sizes: dict[int, int], max_lag: int) -> list[tuple[int, int, int]]:
+    """(from, to, n): each block needs the last ``max_lag`` rows before it, here the last n of an earlier block."""
+    blocks = sorted(sizes)
+    handed = []
+    for i, to in enumerate(blocks):
+        missing = max_lag
+        for source in reversed(blocks[:i]):
+            if missing <= 0:
+                break
+            handed.append((source, to, missing))
+            missing -= sizes[source]
+    return handed
 
 
 def global_lags(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence[str], max_lag: int,
                 n_blocks: int | None = None) -> DataFrame:
     """Add ``<v>_lag<i>`` (i = 1..max_lag): ``v`` of the i-th previous row in the global order.
 
-    Rows must be unique on ``order_cols``. The input is range-partitioned into
-    contiguous blocks and checkpointed so block ids stay fixed on recompute.
-    Within a block, lags come from a window; the first rows of a block read the
-    last ``max_lag`` rows of the preceding blocks, a table of at most
-    ``n_blocks * max_lag`` rows.
+    Rows must be unique on ``order_cols``. They are dealt into contiguous blocks of equal size. The last ``max_lag``
+    rows before a block are copied into it as marked rows, which the lags see and the result leaves out.
     """
-    scratch_root(df.sparkSession)
-    nb = _block_count(df, n_blocks)
-    blocked = (df.repartitionByRange(nb, *order_cols)
-               .withColumn("_blk", F.spark_partition_id())
-               .checkpoint(eager=True))
-    w = Window.partitionBy("_blk").orderBy(*order_cols)
-    pos = blocked.withColumn("_pos", F.row_number().over(w))
-    sizes = pos.groupBy("_blk").agg(F.max("_pos").alias("_n"))
-    entry = F.struct(F.col("_pos"), *[F.col(v) for v in value_cols])
-    tails = (pos.join(F.broadcast(sizes), "_blk")
-             .filter(F.col("_pos") > F.col("_n") - max_lag)
-             .groupBy("_blk")
-             .agg(F.array_sort(F.collect_list(entry)).alias("_tail")))
-    frame = Window.orderBy("_blk").rowsBetween(-max_lag, -1)
-    carry = (tails.select("_blk", F.array_sort(F.collect_list(F.struct("_blk", "_tail")).over(frame)).alias("_prev"))
-             .select("_blk", F.flatten(F.transform("_prev", lambda s: s["_tail"])).alias("_carry")))
-    out = pos.join(F.broadcast(carry), "_blk", "left")
-    lag_cols = []
-    for v in value_cols:
-        for i in range(1, max_lag + 1):
-            idx = F.coalesce(F.size("_carry"), F.lit(0)) - F.lit(i) + F.col("_pos")
-            from_carry = F.when(idx >= 1, F.try_element_at("_carry", idx)[v])
-            lag_cols.append(F.when(F.col("_pos") > i, F.lag(v, i).over(w)).otherwise(from_carry)
-                            .alias(f"{v}_lag{i}"))
-    return out.select(*df.columns, *lag_cols)
+    blocks = range_blocks(df, order_cols, n_blocks)
+    sizes = {row[BLOCK]: row["count"] for row in blocks.groupBy(BLOCK).count().collect()}
+    from_end = Window.partitionBy(BLOCK).orderBy(*[F.col(c).desc() for c in order_cols])
+    handed = df.sparkSession.createDataFrame(_handed_on(sizes, max_lag), f"{BLOCK} int, _to int, _n int")
+    ends = (blocks.select(BLOCK, *order_cols, *[c for c in value_cols if c not in order_cols],
+                          F.row_number().over(from_end).alias("_from_end")).where(F.col("_from_end") <= max_lag))
+    copies = (ends.join(F.broadcast(handed), BLOCK).where("_from_end <= _n")
+              .drop(BLOCK, "_from_end", "_n").withColumnRenamed("_to", BLOCK).withColumn("_copy", F.lit(True)))
+    w = Window.partitionBy(BLOCK).orderBy(*order_cols)
+    lags = [F.lag(v, i).over(w).alias(f"{v}_lag{i}") for v in value_cols for i in range(1, max_lag + 1)]
+    return (blocks.withColumn("_copy", F.lit(False)).unionByName(copies, allowMissingColumns=True)
+            .select(*df.columns, "_copy", *lags).where("not _copy").drop("_copy"))
 
 
 def keyed_lags(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value_cols: Sequence[str],

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tipwise.functions.curves import fit_curve, r_squared
+from tipwise.functions.curves import CURVES, fit_curve, r_squared
 from tipwise.operators.series import with_positions
 
 
@@ -137,3 +137,51 @@ def nonlinear_trends(series: DataFrame, value: str, ts: str = "time_period", key
 
     cols = [*keys, ts, value]
     return _grouped(series.select(*cols), keys).applyInPandas(fit, _fit_schema(series, keys))
+
+
+#: Curves that are sums of fixed functions of the position, counted from 0: name -> those functions.
+LINEAR_CURVES = {
+    "linear": lambda i: [i],
+    "sqrt": lambda i: [np.sqrt(i)],
+    "log": lambda i: [np.log(i + 1)],
+    "quadratic": lambda i: [i, i ** 2],
+    "cubic": lambda i: [i, i ** 2, i ** 3],
+}
+#: Parameters of the other curves.
+NONLINEAR_CURVES = {"exponential": 2, "power": 2, "sigmoid": 3, "sinus": 4}
+
+
+def fitted_values(kind: str, y: np.ndarray) -> np.ndarray | None:
+    """Least-squares curve of ``kind`` at every position of ``y``; None if it has more parameters than points.
+
+    A nonlinear fit that ends worse than the mean gives way to the mean, which each of these curves can take.
+    """
+    i = np.arange(len(y), dtype=float)
+    if kind in LINEAR_CURVES:
+        basis = np.column_stack([np.ones(len(y)), *LINEAR_CURVES[kind](i / max(len(y) - 1, 1) if kind in ("quadratic", "cubic") else i)])
+        return basis @ np.linalg.lstsq(basis, y, rcond=None)[0] if len(y) >= basis.shape[1] else None
+    if len(y) < NONLINEAR_CURVES[kind]:
+        return None
+    params, _, _ = fit_curve(kind, y)
+    curve, first = CURVES[kind]
+    fitted = curve(i + first, params) if params else np.full(len(y), np.nan)
+    mean = np.full(len(y), y.mean())
+    return fitted if np.sum((y - fitted) ** 2) <= np.sum((y - mean) ** 2) else mean
+
+
+def trend_curves(series: DataFrame, value: str, ts: str = "time_period", keys: Sequence[str] = ()) -> DataFrame:
+    """Each row of a series beside the fitted value of nine trend curves, one column per curve.
+
+    Rows count by position, absent periods not at all. A curve with more parameters than the series has rows is NULL.
+    """
+    keys = list(keys)
+    kinds = [*LINEAR_CURVES, *NONLINEAR_CURVES]
+    schema = T.StructType([series.schema[c] for c in [*keys, ts, value]] + [T.StructField(k, T.DoubleType()) for k in kinds])
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(ts).reset_index(drop=True)
+        y = pdf[value].astype(float).to_numpy()
+        return pdf[[*keys, ts, value]].assign(**{kind: fitted_values(kind, y) for kind in kinds}).astype(
+            {kind: "float64" for kind in kinds})
+
+    return _grouped(series.select(*keys, ts, value), keys).applyInPandas(fit, schema)

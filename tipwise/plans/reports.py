@@ -13,7 +13,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipwise.operators import catalogue
 from tipwise.operators import features as feat
+from tipwise.operators import history
 from tipwise.operators import labels as labels_ops
 from tipwise.operators import metrics
 from tipwise.operators import rates
@@ -94,6 +96,12 @@ def order_dept_tip_rate_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.order_dept_tip_rate_strict(Inputs(spark, data_dir).line_context)
 
 
+def customer_history_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about each order's customer just before it."""
+    t = Inputs(spark, data_dir)
+    return history.history_at_order(t.orders, t.lines_with_orders, t.labels)
+
+
 def user_basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     return feat.user_basket_stats(t.orders, t.lines)
@@ -242,12 +250,24 @@ def department_monthly_tip_rate(spark: SparkSession, data_dir: str) -> DataFrame
     return rates.department_monthly_tip_rate(t.labelled, t.lines)
 
 
+def monthly_catalogue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, orders, customers and tipped percentage per month, department and aisle, with subtotals."""
+    t = Inputs(spark, data_dir)
+    return catalogue.monthly_catalogue_report(t.lines_with_orders, t.labels)
+
+
 # ---------------------------------------------------------------- label histories and scores
 
 def user_tip_lags(spark: SparkSession, data_dir: str, n_lags: int = 10) -> DataFrame:
     return labels_ops.user_tip_lags(Inputs(spark, data_dir).labelled, n_lags)
 
 
+def complete_tip_histories(spark: SparkSession, data_dir: str, n_lags: int = 10) -> DataFrame:
+    """Each label with the customer's ``n_lags`` previous ones as 1 and 0, where there are that many."""
+    lags = labels_ops.user_tip_lags(Inputs(spark, data_dir).labelled, n_lags, as_numbers=True, complete_only=True)
+    return lags.drop("order_id", "order_date")
+
+
 def lagged_tip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Inputs(spark, data_dir)
     return labels_ops.lagged_tip_features(rates.orders_with_labels(t.orders, t.labels, unlabelled_as_false=False))

@@ -163,6 +163,13 @@ def trend_fit_nonlinear(spark: SparkSession, data_dir: str) -> DataFrame:
         "trend_type", "a", "b", "c", "d", ((1 - F.col("r_squared")) * spread).alias("sse"), "r_squared", "converged")
 
 
+def busy_week_trend_curves(spark: SparkSession, data_dir: str, min_orders: int = 1200) -> DataFrame:
+    """Weekly tipped percentage of weeks with ``min_orders`` orders or more, beside nine fitted trend curves."""
+    t = Inputs(spark, data_dir)
+    busy = rates.busy_period_orders(t.orders, "W", min_orders, "week_start").kept
+    return trend.trend_curves(rates.tip_rate_by_period(rates.labelled_orders(busy, t.labels), "W"), "tip_percentage")
+
+
 def department_trend_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear trend of every department's monthly tipped percentage, all fitted in one aggregate."""
     t = Inputs(spark, data_dir)
