@@ -143,12 +143,10 @@ def busy_period_orders(orders: DataFrame, period: str, min_orders: int, start_co
     The report row counts removed and remaining orders.
     """
     staged = orders.withColumn(start_col, cal.period_start("order_date", period))
-    busy = (staged.groupBy(start_col).agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") >= min_orders).select(start_col))
-    kept = staged.join(F.broadcast(busy), start_col, "left_semi")
-    total = staged.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
-    report = kept.agg(F.count(F.lit(1)).alias("remaining")).select(
-        (total - F.col("remaining")).cast("bigint").alias("removed"), F.col("remaining").cast("bigint"))
+    sizes = staged.groupBy(start_col).agg(F.count(F.lit(1)).alias("_n"))
+    kept = staged.join(F.broadcast(sizes.filter(F.col("_n") >= min_orders).select(start_col)), start_col, "left_semi")
+    report = sizes.agg(*[F.coalesce(F.sum(F.when(side, F.col("_n"))), F.lit(0)).cast("bigint").alias(name) for name, side in (
+        ("removed", F.col("_n") < min_orders), ("remaining", F.col("_n") >= min_orders))])
     return Filtered(kept.select(*orders.columns, start_col), report)
 
 

@@ -46,6 +46,8 @@ def feature_table(t: Inputs, stage_lines: bool = True) -> DataFrame:
     ubs = feat.user_basket_stats(orders, ctx)
     habits = feat.user_purchase_habits(orders)
     intervals = feat.user_order_intervals(t.gaps, t.median_gap)
+    # Each has one row per customer with an order. Joined first, the orders are shuffled by customer only once.
+    customers = ubs.join(habits, "user_id").join(intervals, "user_id")
     out = (orders.select("order_id", "user_id")
            .join(basket, "order_id", "left")
            .join(dept, "order_id", "left")
@@ -54,9 +56,7 @@ def feature_table(t: Inputs, stage_lines: bool = True) -> DataFrame:
            .join(since, "order_id", "left")
            .join(upp, "order_id", "left")
            .join(t.labels, "order_id", "left")
-           .join(ubs, "user_id", "left")
-           .join(habits, "user_id", "left")
-           .join(intervals, "user_id", "left"))
+           .join(customers, "user_id", "left"))
     has_lines = F.col("order_line_count").isNotNull()
     fills = {
         "order_has_alcohol": F.coalesce(F.col("order_has_alcohol"), F.lit(0)).cast("int"),

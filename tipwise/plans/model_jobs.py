@@ -9,8 +9,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipwise.operators import autocorr, labels as labels_ops, metrics, models, rates, series
-from tipwise.plans.features import feature_table
+from tipwise.functions import calendar as cal
+from tipwise.operators import autocorr, features as feat, history, labels as labels_ops, metrics, models, rates, series
+from tipwise.plans.features import feature_table, stage_line_context
 from tipwise.plans.series_reports import residual_daily_series
 from tipwise.plans.tables import Inputs
 from tipwise.session import new_run_dir
@@ -78,6 +79,77 @@ def forest_predict(spark: SparkSession, data_dir: str, model_dir: str | None = N
     return models.predicted_labels(model, unlabelled).select("order_id", "tip")
 
 
+#: What the backtest knows of an order: its own basket and time, and what had happened before it.
+KNOWN_AT_ORDER = [
+    "order_has_alcohol", "order_product_count", "order_unique_dept_count", "order_unique_aisle_count",
+    "order_unique_dept_ratio", "order_unique_aisle_ratio", "order_placed_hour", "order_placed_dow", "order_is_weekend",
+    "order_placed_season_sin", "order_placed_season_cos", "order_dept_tip_rate_strict", "earlier_orders",
+    "earlier_products", "earlier_unique_products", "earlier_alcohol_lines", "earlier_tip_share", "hours_since_last",
+    "last_tip_share", "rebought_share",
+]
+#: Training rows per task of the backtest's forests, and the most tasks.
+ROWS_PER_TASK, MOST_TASKS = 5_000, 2_000
+
+
+def known_at_order(t: Inputs) -> DataFrame:
+    """Every labelled order with its label and ``KNOWN_AT_ORDER``, -1 standing for what there is not."""
+    lines = stage_line_context(t)
+    parts = [
+        feat.order_basket_stats(t.orders, lines), feat.order_calendar_features(t.orders),
+        feat.order_dept_tip_rate_strict(lines),
+        history.history_at_order(t.orders, lines, t.labels, with_last_moment=True).drop("user_id"),
+    ]
+    joined = t.labelled.select("order_id", "order_date", F.col("tip").cast("double").alias("label"))
+    for part in parts:
+        joined = joined.join(part, "order_id", "left")
+    return joined.select("order_id", "order_date", "label", *[
+        F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in KNOWN_AT_ORDER])
+
+
+def backtest_predictions(spark: SparkSession, data_dir: str, n_trees: int = 100, max_depth: int = 7) -> DataFrame | None:
+    """Each labelled order predicted by a forest trained on all earlier quarters; None if no quarter can be.
+
+    Columns: quarter_start, n_train, majority (the commoner training label, false on a tie), order_id, actual,
+    predicted, score. Neither features nor forests see an order of the same time or later. The training rows are
+    dealt to tasks by order_id alone, into a number of parts that only they decide, so that later orders do not even
+    move the random draws.
+    """
+    known = materialise(known_at_order(Inputs(spark, data_dir)).withColumn(
+        "quarter_start", cal.period_start("order_date", "Q")), spark, "known-at-order")
+    quarters = known.groupBy("quarter_start").agg(F.count("*").alias("n"), F.sum("label").alias("tipped")).orderBy(
+        "quarter_start").collect()
+    root, written, n_train, n_tipped = new_run_dir(spark, "backtest"), [], 0, 0
+    for quarter in quarters:
+        if 0 < n_tipped < n_train:
+            start = F.lit(quarter["quarter_start"]).cast("timestamp_ntz")
+            train = (known.where(F.col("quarter_start") < start)
+                     .repartition(min(1 + n_train // ROWS_PER_TASK, MOST_TASKS), "order_id").sortWithinPartitions("order_id"))
+            model = models.train_forest(train, KNOWN_AT_ORDER, n_trees=n_trees, max_depth=max_depth)
+            scored = models.predicted_labels(model, known.where(F.col("quarter_start") == start))
+            path = f"{root}/{len(written)}"
+            (known.select("order_id", "quarter_start", (F.col("label") == 1).alias("actual")).join(scored, "order_id")
+             .select("quarter_start", F.lit(n_train).cast("bigint").alias("n_train"),
+                     F.lit(2 * n_tipped > n_train).alias("majority"), "order_id", "actual",
+                     F.col("tip").alias("predicted"), F.col("tip_proba").alias("score")).write.parquet(path))
+            written.append(path)
+        n_train, n_tipped = n_train + quarter["n"], n_tipped + quarter["tipped"]
+    return spark.read.parquet(*written) if written else None
+
+
+def tip_prediction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of the forest per calendar quarter, trained on the earlier ones, beside always guessing the majority."""
+    predictions = backtest_predictions(spark, data_dir)
+    if predictions is None:
+        return spark.createDataFrame([], "quarter_start timestamp_ntz, n_train bigint, n_test bigint, "
+                                         "majority_accuracy double, accuracy double, auc double")
+    scores = predictions.groupBy("quarter_start", "n_train").agg(
+        F.count("*").alias("n_test"),
+        F.avg((F.col("actual") == F.col("majority")).cast("double")).alias("majority_accuracy"),
+        F.avg((F.col("actual") == F.col("predicted")).cast("double")).alias("accuracy"))
+    return scores.join(metrics.roc_auc_by(predictions, ["quarter_start"]), "quarter_start").select(
+        "quarter_start", "n_train", "n_test", "majority_accuracy", "accuracy", "auc")
+
+
 def _ar_order(t: Inputs) -> int:
     seq = autocorr.label_sequence(t.labelled)
     pacf = autocorr.partial_autocorrelation(autocorr.lag_products(seq, 30))
@@ -142,8 +214,13 @@ def ar_logit_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_day_classifier(spark: SparkSession, data_dir: str, n_lags: int = 3) -> DataFrame:
+    """Test metrics of the next-day model over all days with labelled orders."""
+    return next_day_metrics(residual_daily_series(spark, data_dir), n_lags)
+
+
+def next_day_metrics(residuals: DataFrame, n_lags: int = 3) -> DataFrame:
     """Logistic model of 'next day above the mean' from three lagged residuals; test metrics."""
-    frame = series.supervised_frame(residual_daily_series(spark, data_dir), n_lags)
+    frame = series.supervised_frame(residuals, n_lags)
     split = series.chronological_split(frame, 0.8, ts="time_period")
     cols = [f"lag_{i}" for i in range(1, n_lags + 1)]
     data = split.select(*cols, F.col("target").cast("double").alias("label"), "is_train", "time_period")

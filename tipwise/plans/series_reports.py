@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from tipwise.functions import calendar as cal
 from tipwise.operators import autocorr, forecast, metrics, rates, series, trend
 from tipwise.plans.tables import Inputs
+from tipwise.session import new_run_dir
+
+
+class ThinHours(ValueError):
+    """No hour has enough orders to stand for a busy period."""
 
 
 def _orders_with_tips(t: Inputs) -> DataFrame:
@@ -30,24 +35,28 @@ def trim_stable_hours(spark: SparkSession, data_dir: str, min_orders: int = 30)
     """
     share = series.hourly_tip_share(_orders_with_tips(Inputs(spark, data_dir)))
     if share.where(F.col("num_orders") >= min_orders).isEmpty():
-        raise ValueError(f"No hour has {min_orders} orders or more")
+        raise ThinHours(f"No hour has {min_orders} orders or more")
     trimmed = series.trim_stable(share, "num_orders", min_orders)
     return series.first_difference(trimmed, "tip_share", "d_tip_share").select(
         "ts", "tip_share", "num_orders", "d_tip_share")
 
 
-def tip_share_forecast(spark: SparkSession, data_dir: str, min_orders: int = 30, steps: int = 168) -> DataFrame:
+def tip_share_forecast(spark: SparkSession, data_dir: str, min_orders: int = 30, steps: int = 168,
+                       path: str | None = None) -> DataFrame:
     """Trimmed hourly share with its difference, followed by a 168-hour seasonal ARIMA forecast.
 
     The model sees the share with empty hours carried forward; history rows
     keep their gaps. Forecast rows have NULL counts and ``is_forecast`` true.
+    Both are written as one table to ``path`` (default: a fresh scratch folder).
     """
+    path = path or new_run_dir(spark, "tip-share-forecast")
     history = trim_stable_hours(spark, data_dir, min_orders)
     filled = series.forward_fill(history, "tip_share", "_model_input")
     fc, _ = forecast.forecast_series(filled, "_model_input", "ts", season=24, steps=steps, step="1h")
     future = fc.select("ts", F.col("forecast").alias("tip_share"), F.lit(None).cast("bigint").alias("num_orders"),
                        F.lit(None).cast("double").alias("d_tip_share"), F.lit(True).alias("is_forecast"))
-    return history.withColumn("is_forecast", F.lit(False)).unionByName(future)
+    history.withColumn("is_forecast", F.lit(False)).unionByName(future).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _daily_rate(t: Inputs) -> DataFrame:
@@ -61,13 +70,22 @@ def seasonal_decompose_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residual_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    dec = series.seasonal_decompose(_daily_rate(Inputs(spark, data_dir)), "tip_percentage", 7, ts="time_period")
+    return daily_residuals(Inputs(spark, data_dir).labelled)
+
+
+def daily_residuals(labelled: DataFrame) -> DataFrame:
+    """Daily tipped percentage and what its trend and weekly pattern leave; days without a trend are left out."""
+    dec = series.seasonal_decompose(rates.tip_rate_by_period(labelled, "D"), "tip_percentage", 7, ts="time_period")
     return dec.filter(F.col("trend").isNotNull()).select("time_period", F.col("observed").alias("raw"), "resid")
 
 
 def deseasonalized_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hour_profile(Inputs(spark, data_dir).labelled)
+
+
+def hour_profile(labelled: DataFrame) -> DataFrame:
     """Mean hourly tipped percentage per hour of day, raw and without the daily seasonal part."""
-    filled = series.hourly_percent_filled(Inputs(spark, data_dir).labelled)
+    filled = series.hourly_percent_filled(labelled)
     dec = series.seasonal_decompose(filled, "tip_percentage", 24, ts="ts")
     return (dec.groupBy(cal.hour_of_day("ts").alias("hour"))
             .agg(F.avg("observed").alias("mean_observed"),
