@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,12 +16,16 @@ from tipwise.session import new_run_dir
 BITS = 128
 #: Terms are runs of so many words.
 TERM_WORDS = 2
-#: Near copies, with three quarters of all their five-word shingles in common, differ in 5 to 28 bits: 66 of 67 measured
-#: pairs in 24 at most, half of them in 13. Unrelated texts differ in about 64.
-RADIUS = 24
+#: Near copies, with three quarters of all their five-word shingles in common, differ in 28 bits at most: 638 of 654
+#: measured pairs in 17 or fewer, half of them in 12. Unrelated texts differ in about 64.
+RADIUS = 17
+#: A query key costs about as much as so many comparisons of two fingerprints.
+COMPARISONS_PER_KEY = 100
 #: Documents that share a key are compared in parts of about this size, each a task's own key.
 KEY_MEMBERS = 8192
 PAIRS_AT_ONCE = 1 << 18
+#: Terms of a text whose votes are counted at once.
+TERMS_AT_ONCE = 255 * 256
 _SECOND_HALF = np.uint64(0xD1B54A32D192ED03)
 
 
@@ -33,12 +38,15 @@ def simhash(text: bytes | None) -> bytes:
     terms = shingle_hashes(word_hashes(text), TERM_WORDS)
     if not len(terms):
         return bytes(BITS // 8)
-    # Up to 255 votes add up within a byte.
-    padded = np.zeros((-(-len(terms) // 255) * 255, 2), np.uint64)
-    padded[: len(terms), 0] = terms
-    padded[: len(terms), 1] = mix(terms ^ _SECOND_HALF)
-    votes = np.unpackbits(padded.view(np.uint8), axis=1).reshape(-1, 255, BITS)
-    totals = np.add.reduce(votes, axis=1, dtype=np.uint8).sum(axis=0, dtype=np.int64)
+    totals = np.zeros(BITS, np.int64)
+    for at in range(0, len(terms), TERMS_AT_ONCE):
+        some = terms[at: at + TERMS_AT_ONCE]
+        # Up to 255 votes add up within a byte.
+        padded = np.zeros((-(-len(some) // 255) * 255, 2), np.uint64)
+        padded[: len(some), 0] = some
+        padded[: len(some), 1] = mix(some ^ _SECOND_HALF)
+        votes = np.unpackbits(padded.view(np.uint8), axis=1).reshape(-1, 255, BITS)
+        totals += np.add.reduce(votes, axis=1, dtype=np.uint8).sum(axis=0, dtype=np.int64)
     return np.packbits(2 * totals > len(terms)).tobytes()
 
 
@@ -117,14 +125,29 @@ def compare_with_neighbours(docs: DataFrame) -> DataFrame:
     return done.where("edge is null").select(*_RESULT).unionByName(rest)
 
 
-def _blocks(radius: int) -> list[tuple[int, int]]:
-    """Bit masks that share out a fingerprint, each with the number of bits that may differ below it.
+def _blocks(radius: int, flips: int) -> list[tuple[int, int, int]]:
+    """(first bit, last bit, bits that may differ) of the blocks that share out a fingerprint.
 
-    Those numbers plus one each exceed the radius in sum, so whatever lies within it keeps to one of them at least.
+    The last numbers, ``flips`` at most, plus one each exceed the radius in sum, so whatever lies within it keeps to
+    one of them at least.
     """
-    count = max(2, radius // 2 + 1)
+    count = max(2, -(-(radius + 1) // (flips + 1)))
     ends = [i * BITS // count for i in range(count + 1)]
-    return [((1 << end) - (1 << start), int(i <= radius - count)) for i, (start, end) in enumerate(zip(ends, ends[1:]))]
+    spare = radius + 1 - count  # differing bits to share out
+    return [(start, end - 1, max(0, min(flips, spare - flips * i))) for i, (start, end) in enumerate(zip(ends, ends[1:]))]
+
+
+def _cheapest_flips(radius: int, n_fingerprints: int) -> int:
+    """Flips for which a query's keys and the comparisons they lead to cost least, with so many fingerprints.
+
+    More flips allow for fewer, longer blocks: more keys, each of which fewer unrelated fingerprints share.
+    """
+    def cost(flips: int) -> float:
+        keys = [(sum(math.comb(end - start + 1, i) for i in range(free + 1)), end - start + 1)
+                for start, end, free in _blocks(radius, flips)]
+        return sum(n * (COMPARISONS_PER_KEY + n_fingerprints / 2**bits) for n, bits in keys)
+
+    return min((1, 2), key=cost)
 
 
 def _halves(bits: int) -> tuple[int, int]:
@@ -132,23 +155,38 @@ def _halves(bits: int) -> tuple[int, int]:
     return tuple(int.from_bytes(half, signed=True) for half in (bits.to_bytes(16)[:8], bits.to_bytes(16)[8:]))
 
 
-def _with_keys(rows: DataFrame, radius: int, changed: bool) -> DataFrame:
-    """Each row once per block, with the block's bits as ``key``; if ``changed``, also with each bit flipped that may differ."""
-    entries = []
-    for block, (mask, free) in enumerate(_blocks(radius)):
-        flips = [1 << i for i in range(BITS) if mask >> i & 1] if changed and free else []
-        entries += [(block, *_halves(mask), *_halves(flip)) for flip in [0, *flips]]
-    names = ("block", "mask_high", "mask_low", "flip_high", "flip_low")
-    table = F.array(*[F.struct(*[F.lit(x).cast("long").alias(c) for x, c in zip(entry, names)]) for entry in entries])
+def _mask(start: int, end: int) -> tuple[int, int]:
+    return _halves((1 << (end + 1)) - (1 << start))
+
+
+def _with_keys(rows: DataFrame, radius: int, flips: int, changed: bool) -> DataFrame:
+    """Each row once per block, with the block's bits as ``key``; if ``changed``, also with those flipped that may differ."""
+    blocks = F.array(*[F.struct(*[F.lit(x).cast("long").alias(c) for x, c in zip(
+        (block, start, end, free, *_mask(start, end)), ("block", "start", "end", "free", "mask_high", "mask_low"))])
+        for block, (start, end, free) in enumerate(_blocks(radius, flips))])
+    none, keyed = F.lit(-1).cast("long"), rows.withColumn("at", F.explode(blocks)).withColumn("_flip0", F.lit(-1).cast("long"))
+    for i in range(1, flips + 1 if changed else 1):
+        # Each further bit lies behind the one before; once there is none, none follows.
+        first = F.greatest(F.col("at.start"), F.col(f"_flip{i - 1}") + 1)
+        may = (F.col("at.free") >= i) & (first <= F.col("at.end")) & (F.lit(i == 1) | (F.col(f"_flip{i - 1}") >= 0))
+        keyed = keyed.withColumn(f"_flip{i}", F.explode(
+            F.when(may, F.concat(F.array(none), F.sequence(first, F.col("at.end")))).otherwise(F.array(none))))
+
+    def bits(half: str, lowest: int):
+        value = F.col(half)
+        for i in range(1, flips + 1 if changed else 1):
+            at = F.col(f"_flip{i}") - lowest
+            value = value.bitwiseXOR(F.when(at.between(0, 63), F.expr(f"shiftleft(1L, cast(_flip{i} - {lowest} as int))"))
+                                     .otherwise(F.lit(0).cast("long")))
+        return value.bitwiseAND(F.col(f"at.mask_{half}"))
+
     # A block has 64 bits at most, so its parts of both halves do not overlap.
-    key = (F.col("high").bitwiseXOR(F.col("at.flip_high")).bitwiseAND(F.col("at.mask_high"))).bitwiseOR(
-        F.col("low").bitwiseXOR(F.col("at.flip_low")).bitwiseAND(F.col("at.mask_low")))
-    return rows.withColumn("at", F.explode(table)).select("high", "low", "n", F.col("at.block").alias("block"), key.alias("key"))
+    return keyed.select("high", "low", "n", F.col("at.block").alias("block"), bits("high", 64).bitwiseOR(bits("low", 0)).alias("key"))
 
 
-def _count_pairs(radius: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _count_pairs(radius: int, flips: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Counts, for the queries (``n`` = 0) among the members of a key, the documents within the radius."""
-    masks = [(*np.array(_halves(mask), np.int64).view(np.uint64), free) for mask, free in _blocks(radius)]
+    masks = [(*np.array(_mask(start, end), np.int64).view(np.uint64), free) for start, end, free in _blocks(radius, flips)]
 
     def distance(high: np.ndarray, low: np.ndarray) -> np.ndarray:
         return np.bitwise_count(high) + np.bitwise_count(low)
@@ -174,14 +212,17 @@ def _count_pairs(radius: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return count
 
 
-def count_within_radius(fingerprints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
+def count_within_radius(fingerprints: DataFrame, queries: DataFrame, radius: int = RADIUS,
+                        flips: int | None = None) -> DataFrame:
     """How many documents lie within ``radius`` bits of each query's fingerprint, the query's own included.
 
-    Both tables have ``fingerprint`` (32 hex digits). The bits are cut into about ``radius / 2`` blocks: whatever lies
-    within the radius differs from the query in one bit at most in one of them. Documents are keyed by the bits of
-    each block, queries also by those with one bit flipped, and only what shares a key is compared. Equal fingerprints
-    are counted first, so that copies meet a query once, and crowded keys are split. Returns one row per distinct
-    query fingerprint that has a document near it; null fingerprints have none.
+    Both tables have ``fingerprint`` (32 hex digits). The bits are cut into blocks, so many that whatever lies within
+    the radius differs from the query in ``flips`` bits at most in one of them. Documents are keyed by the bits of each
+    block, queries also by those with up to ``flips`` bits flipped, and only what shares a key is compared. By default
+    the size of the table decides on one or two flips: the counts are the same, but of large tables two let a query
+    meet less than a thousandth. Equal fingerprints are counted first, so that copies meet a query once, and crowded
+    keys are split. Returns one row per distinct query fingerprint that has a document near it; null fingerprints
+    have none.
     """
     def halves(rows: DataFrame) -> DataFrame:
         return rows.where("fingerprint is not null").select(*[
@@ -190,8 +231,10 @@ def count_within_radius(fingerprints: DataFrame, queries: DataFrame, radius: int
     spark = fingerprints.sparkSession
     path = new_run_dir(spark, "distinct-fingerprints")
     halves(fingerprints).groupBy("high", "low").agg(F.count("*").alias("n")).write.parquet(path)
-    there = _with_keys(spark.read.parquet(path), radius, changed=False)
-    asked = _with_keys(halves(queries).distinct().withColumn("n", F.lit(0).cast("long")), radius, changed=True)
+    distinct = spark.read.parquet(path)
+    flips = flips or _cheapest_flips(radius, distinct.count())
+    there = _with_keys(distinct, radius, flips, changed=False)
+    asked = _with_keys(halves(queries).distinct().withColumn("n", F.lit(0).cast("long")), radius, flips, changed=True)
 
     # At most one row per so many keyed documents.
     crowded = F.broadcast(there.groupBy("block", "key").agg(F.count("*").alias("members")).where(
@@ -204,7 +247,7 @@ def count_within_radius(fingerprints: DataFrame, queries: DataFrame, radius: int
     met = there.select(columns).union(asked.select(columns)).groupBy("block", "key", "part").agg(
         F.collect_list(F.struct("high", "low", "n")).alias("members"), F.min("n").alias("least"), F.max("n").alias("most"))
     counts = met.where("least = 0 and most > 0").select("block", "members").mapInArrow(
-        _count_pairs(radius), "high long, low long, n long")
+        _count_pairs(radius, flips), "high long, low long, n long")
     digits = [F.lpad(F.lower(F.hex(c)), 16, "0") for c in ("high", "low")]
     return counts.groupBy("high", "low").agg(F.sum("n").alias("n_within_radius")).select(
         F.concat(*digits).alias("fingerprint"), "n_within_radius")
