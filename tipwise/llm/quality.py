@@ -1,11 +1,11 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 Fixed base rules reject documents that are too short or mostly repeat themselves. Further rules compare a share or
-mean with a cutoff, and each stratum (language) gets its own: the strictest one for which labelled good documents
-prove that all rules together reject at most ``max_risk`` of the good ones. The proof is an exact binomial test of
-each rule at its equal share of that risk, as a document goes if any rule rejects it. Cutoffs are tested from the most
-lenient on, up to the first that fails, which needs no correction among them; across strata and rules the error level
-is shared out equally (Bonferroni). A stratum with too few labels rejects nothing more.
+mean with a cutoff. Their cutoffs form one path of steps, from lenient to strict, and each stratum (language) goes as
+far along it as labelled good documents prove that all rules of a step together reject at most ``max_risk`` of the
+good ones. The proof is an exact binomial test per step. Steps are tested in order, up to the first that fails, which
+needs no correction among them; across strata the error level is shared out equally (Bonferroni). About 440 good
+documents can certify a step; a stratum with fewer rejects nothing more.
 """
 
 from __future__ import annotations
@@ -18,15 +18,16 @@ from tipwise.session import new_run_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
-#: Cutoffs of each rule, from lenient to strict; a document is rejected above the cutoff.
+#: Cutoffs of each rule at each step, from lenient to strict; a document is rejected above the cutoff.
 CUTOFFS = {
-    "symbol_share": (0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.12, 0.1, 0.08, 0.06, 0.05),
-    "dup_line_share": (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1),
-    "repeat_share": (0.45, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1, 0.05),
-    "mean_word_chars": (40.0, 30.0, 25.0, 20.0, 16.0, 14.0, 12.0, 10.0),
+    "symbol_share": (0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.12, 0.1, 0.08, 0.06, 0.05, 0.04),
+    "dup_line_share": (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1),
+    "repeat_share": (0.48, 0.46, 0.44, 0.42, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1, 0.05),
+    "mean_word_chars": (40.0, 30.0, 25.0, 20.0, 18.0, 16.0, 15.0, 14.0, 13.0, 12.0, 11.0, 10.0),
 }
+STEPS = len(CUTOFFS["symbol_share"])
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-#: Terms of a binomial tail summed at most; the rest is below double precision for up to 10^8 expected rejections.
+#: Terms of a binomial tail summed one by one; the rest, which shrinks ever faster, counts at its upper bound.
 TAIL_TERMS = 100_000
 
 
@@ -62,19 +63,20 @@ def _repeat_words(words: DataFrame) -> DataFrame:
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` plus the five counts and the four shares and means that the rules use; null texts count as empty."""
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (*MEASURES, *CUTOFFS)]
+    # The table's own columns travel in one, so that their names meet no others on the way.
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in (*MEASURES, *CUTOFFS)]).alias("_rest")
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n", -1), lambda line: line.rlike(WORD))
-    words = docs.select(*kept, F.regexp_extract_all(body, F.lit(WORD), F.lit(0)).alias("_words"),
+    words = docs.select(rest, F.regexp_extract_all(body, F.lit(WORD), F.lit(0)).alias("_words"),
                         lines.alias("_lines"), F.regexp_count(body, F.lit(SYMBOL)).cast("long").alias("n_symbols"))
     counts = _repeat_words(words).select(
-        *kept, "n_symbols", "n_repeat_words", F.size("_words").cast("long").alias("n_words"),
+        "_rest", "n_symbols", "n_repeat_words", F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.size("_lines").alias("_n_lines"))
     some = F.greatest("n_words", F.lit(1))
     return counts.select(
-        *kept, *MEASURES, (F.col("n_symbols") / F.greatest("word_chars", F.lit(1))).alias("symbol_share"),
+        "_rest.*", *MEASURES, (F.col("n_symbols") / F.greatest("word_chars", F.lit(1))).alias("symbol_share"),
         (F.col("n_dup_lines") / F.greatest("_n_lines", F.lit(1))).alias("dup_line_share"),
         (F.col("n_repeat_words") / some).alias("repeat_share"), (F.col("word_chars") / some).alias("mean_word_chars"))
 
@@ -104,34 +106,33 @@ def binomial_tail(hits: Column, trials: Column, rate: float) -> Column:
 
     steps = F.when(hits > 0, F.sequence(F.lit(1), F.least(hits, F.lit(TAIL_TERMS)).cast("int"))).otherwise(
         F.array().cast("array<int>"))
-    total = F.aggregate(steps, F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total")), step,
-                        lambda state: state["total"])
+    shrinks = (k - TAIL_TERMS) / (n - k + TAIL_TERMS + 1) * ((1 - rate) / rate)
+    total = F.aggregate(steps, F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total")), step, lambda state: (
+        state["total"] + F.when(k > TAIL_TERMS, state["term"] * shrinks / (1 - shrinks)).otherwise(0.0)))
     return F.when(k >= n * rate, 1.0).otherwise(F.least(top * total, F.lit(1.0)))
 
 
+def rejected_at(step: int) -> Column:
+    """Whether any rule rejects a measured document at a step of the path."""
+    return F.greatest(*[(F.col(rule) > cutoffs[step]).cast("int") for rule, cutoffs in CUTOFFS.items()]) == 1
+
+
 def certified_cutoffs(good: DataFrame, stratum: str, max_risk: float, error: float) -> DataFrame:
-    """One row per stratum with a certified cutoff: the stratum and the cutoff of each rule, null where none is.
+    """One row per stratum with a certified step: the stratum and the cutoff of each rule at its last such step.
 
     ``good`` holds the measures of labelled good documents.
     """
     counted = good.groupBy(F.col(f"`{stratum}`").alias("stratum")).agg(
-        F.count("*").alias("n"),
-        *[F.count_if(F.col(rule) > cutoff).alias(f"{rule}_{i}")
-          for rule, cutoffs in CUTOFFS.items() for i, cutoff in enumerate(cutoffs)])
+        F.count("*").alias("n"), F.array(*[F.count_if(rejected_at(i)) for i in range(STEPS)]).alias("hits"))
     path = new_run_dir(good.sparkSession, "cutoff-counts")
     counted.write.parquet(path)
     counted = good.sparkSession.read.parquet(path)
-    level = error / max(1, counted.count() * len(CUTOFFS))
-    tests = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(i).alias("step"), F.col(f"{rule}_{i}").alias("hits"))
-                      for rule, cutoffs in CUTOFFS.items() for i in range(len(cutoffs))])
-    tested = counted.select("stratum", "n", F.explode(tests).alias("test")).select(
-        "stratum", "test.*", "n").withColumn("fails", binomial_tail(F.col("hits"), F.col("n"), max_risk / len(CUTOFFS)) > level)
-    # The number of steps before the first that fails, by rule.
-    held = tested.groupBy("stratum").agg(*[
-        F.coalesce(F.min(F.when((F.col("rule") == rule) & F.col("fails"), F.col("step"))), F.lit(len(cutoffs))).alias(rule)
-        for rule, cutoffs in CUTOFFS.items()])
-    return held.where(F.greatest(*CUTOFFS) > 0).select("stratum", *[
-        F.get(F.array(*map(F.lit, cutoffs)), F.col(rule) - 1).alias(f"most_{rule}") for rule, cutoffs in CUTOFFS.items()])
+    level = error / max(1, counted.count())
+    tested = counted.select("stratum", "n", F.posexplode("hits").alias("step", "hits"))
+    failed = F.when(binomial_tail(F.col("hits"), F.col("n"), max_risk) > level, F.col("step"))
+    held = tested.groupBy("stratum").agg(F.coalesce(F.min(failed), F.lit(STEPS)).alias("held")).where("held > 0")
+    return held.select("stratum", *[F.get(F.array(*map(F.lit, cutoffs)), F.col("held") - 1).alias(f"most_{rule}")
+                                    for rule, cutoffs in CUTOFFS.items()])
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -145,7 +146,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id
     are written once to the scratch folder, without the text if ``keep_text`` is off.
     """
     spark = docs.sparkSession
-    measured = measure(docs, text)
+    measured = measure(docs.drop("base_failed", "kept"), text)
     measured = measured if keep_text else measured.drop(text)
     path = new_run_dir(spark, "measured-quality")
     measured.write.parquet(path)
