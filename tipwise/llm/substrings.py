@@ -26,7 +26,7 @@ PLACES = LENGTH - GRAM + 1
 #: Bytes taken into NumPy arrays at a time, but for longer texts.
 BLOCK = 1_000_000
 #: 48 bits of an identifier tell nearly all first buckets apart; later ones are compared in full.
-BUCKET_SHIFT = np.uint64(16)
+BUCKET_BITS = ~np.uint64(0xFFFF)
 _ODD = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -93,19 +93,20 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets, ids, places, size = [], [], [], 0
 
         def packed() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (buckets, ids, places)],
-                                              ["bucket", "id", "place"])
+            # In this order, all bytes that change from row to row lie together, and shuffled rows compress best.
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (buckets, places, ids)],
+                                              ["bucket", "place", "id"])
 
         for doc_id, tag, data in zip(*(batch.column(c) for c in ("id", "tag", "data"))):
             data = data.as_py()
             if len(data) < LENGTH:
                 continue
             anchors, grams, _ = find_anchors(data)
-            buckets.append((grams[anchors] >> BUCKET_SHIFT).view(np.int64))
+            buckets.append((grams[anchors] & BUCKET_BITS).view(np.int64))
             ids.append(np.full(len(anchors), doc_id.as_py(), np.int64))
-            # 15 bits of tag, 8 of each neighbouring bucket, 32 of the offset.
+            # 15 bits of tag, 32 of the offset, 8 of each neighbouring bucket.
             sides = [(grams[np.clip(anchors + by, 0, len(grams) - 1)] & np.uint64(255)).view(np.int64) for by in (-GRAM, GRAM)]
-            places.append((np.int64(tag.as_py()) << np.int64(48)) | (sides[0] << 40) | (sides[1] << 32) | anchors)
+            places.append((np.int64(tag.as_py()) << np.int64(48)) | (anchors << 16) | (sides[0] << 8) | sides[1])
             size += len(data)
             if size >= 8 * BLOCK:
                 yield packed()
@@ -145,22 +146,25 @@ def _shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inner = np.flatnonzero(use & ~at_end & (bucket != passing))
         if len(inner):
             use[inner] = np.logical_or(*[_several_documents(
-                (bucket[inner] << 8) | ((places[inner] >> shift) & 255), ids[inner]) for shift in (40, 32)])
+                bucket[inner] | ((places[inner] >> shift) & 255), ids[inner]) for shift in (8, 0)])
         use |= bucket == passing
         passing = None if held is not None else bucket[-1]
         yield pa.RecordBatch.from_arrays([pa.array(ids[use]), pa.array(places[use])], ["id", "place"])
 
 
 def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of the texts with shared anchors, each run of 50-byte strings that belong to one such anchor."""
-    names = ["bucket", "id", "place", "data"]
+    """Of the texts with shared anchors, each run of 50-byte strings that belong to one such anchor.
+
+    32 bits of the bucket are enough to deal the strings out: they are then compared in full.
+    """
+    names = ["id", "bucket", "place", "data"]
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     for batch in batches:
         rows, size = [], 0
         for doc_id, tag, data, wanted in zip(*(batch.column(c) for c in ("id", "tag", "data", "anchors"))):
             doc_id, tag, data = doc_id.as_py(), tag.as_py() << 48, data.as_py()
-            for bucket, first, last in _surroundings(data, wanted.values.to_numpy() & 0xFFFFFFFF):
-                rows.append((bucket, doc_id, tag | first, data[first:last + LENGTH]))
+            for bucket, first, last in _surroundings(data, (wanted.values.to_numpy() >> 16) & 0xFFFFFFFF):
+                rows.append((doc_id, bucket & 0xFFFFFFFF, tag | first, data[first:last + LENGTH]))
             size += len(data)
             if rows and size >= 4 * BLOCK:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
@@ -206,24 +210,31 @@ def _repeat_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "place", "length"])
 
 
-def cut_spans(data: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
-    """The text without the given (start, length) spans, which may overlap, and how many runs were removed."""
+def cut_spans(data: bytes, spans: list[tuple[int, int]], whole_chars: bool = False) -> tuple[bytes, int]:
+    """The text without the given (start, length) spans, which may overlap, and how many runs were removed.
+
+    With ``whole_chars``, what a cut leaves of a UTF-8 character goes too.
+    """
     kept, at, runs = [], 0, 0
     for start, length in sorted(spans):
         if start > at or not runs:
             kept.append(data[at:start])
             runs += 1
         at = max(at, start + length)
-    return b"".join([*kept, data[at:]]), runs
+    kept.append(data[at:])
+    if whole_chars:
+        kept = [part.decode("utf-8", "ignore").encode() for part in kept]
+    return b"".join(kept), runs
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", whole_chars: bool = False) -> DataFrame:
     """``docs`` with each byte removed that lies in a 50-byte string found in a document of a smaller id.
 
     Adds ``kept`` (the remaining bytes), ``n_bytes`` and ``n_removed`` (of UTF-8) and ``n_spans`` (removed runs);
     columns of these names are replaced. Strings are judged on the input, overlaps count, matches never cross
     documents and repeats within one document stay. Null texts count as empty. Documents without an id stay whole
-    and remove nothing; rows that share an id do not remove each other. The text column stays as it was.
+    and remove nothing; rows that share an id do not remove each other. The text column stays as it was. A span may
+    begin or end inside a character; with ``whole_chars`` the rest of such a character is removed as well.
     """
     added = ("kept", "n_bytes", "n_removed", "n_spans")
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
@@ -239,13 +250,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("last > first")
     copies = digests.join(firsts.select("digest", "first"), "digest").where("id > first").select("id", "tag").distinct()
 
-    anchors = keyed.join(copies, ["id", "tag"], "left_anti").mapInArrow(_anchor_rows, "bucket long, id long, place long")
+    anchors = keyed.join(copies, ["id", "tag"], "left_anti").mapInArrow(_anchor_rows, "bucket long, place long, id long")
     shared = anchors.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         _shared_rows, "id long, place long")
     tag = F.shiftright("place", 48).cast("int").alias("tag")
     wanted = shared.groupBy("id", tag).agg(F.collect_list("place").alias("anchors"))
     strings = keyed.join(wanted, ["id", "tag"]).mapInArrow(
-        _string_rows, "bucket long, id long, place long, data binary")
+        _string_rows, "id long, bucket long, place long, data binary")
     repeats = strings.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(
         _repeat_rows, "id long, place long, length long")
     whole = copies.select("id", F.shiftleft(F.col("tag").cast("long"), 48).alias("place"),
@@ -254,23 +265,24 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
         F.collect_list(F.struct(F.col("place").bitwiseAND(0xFFFFFFFF).alias("start"), "length")).alias("spans"))
     nameless = every.where("id is null").withColumn("spans", F.lit(None).cast("array<struct<start:bigint,length:bigint>>"))
     joined = keyed.join(spans, ["id", "tag"], "left").unionByName(nameless)
-    passed = joined.select("rest.*", "data", "spans")
+    passed = joined.select("rest", "data", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for value, found in zip(batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)):
                 value = value.as_py()
-                kept, runs = cut_spans(value, [(s["start"], s["length"]) for s in found.as_py() or ()])
+                spans = [(s["start"], s["length"]) for s in found.as_py() or ()]
+                kept, runs = cut_spans(value, spans, whole_chars and bool(spans))
                 rows.append((value, kept, len(value), len(value) - len(kept), runs))
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-2], pa.array(columns[0], pa.binary()), pa.array(columns[1], pa.binary()),
-                 *[pa.array(c, pa.int64()) for c in columns[2:]]], [*batch.schema.names[:-2], text, *added])
+                [batch.column(0), pa.array(columns[0], pa.binary()), pa.array(columns[1], pa.binary()),
+                 *[pa.array(c, pa.int64()) for c in columns[2:]]], ["rest", "data", *added])
 
-    schema = passed.select(*passed.columns[:-2], F.col("data").alias(text), F.col("data").alias("kept"),
+    schema = passed.select("rest", "data", F.col("data").alias("kept"),
                            *[F.lit(None).cast("long").alias(c) for c in added[1:]]).schema
-    return passed.mapInArrow(cut, schema).withColumn(text, F.col(text).cast("string"))
+    return passed.mapInArrow(cut, schema).select("rest.*", F.col("data").cast("string").alias(text), *added)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
