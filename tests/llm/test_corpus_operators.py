@@ -225,14 +225,14 @@ def test_near_copies_count_as_near(spark, tmp_path):
     assert found == {i: 1 if 20 <= i < 40 else 2 for i in range(60)}
 
 
-@pytest.mark.parametrize("radius", [0, 1, 3, 16, 24])
-def test_search_within_a_radius_is_exact(spark, monkeypatch, radius):
+@pytest.mark.parametrize("radius, flips", [(0, 1), (1, 2), (3, 1), (16, 2), (17, 1), (24, 2)])
+def test_search_within_a_radius_is_exact(spark, monkeypatch, radius, flips):
     monkeypatch.setattr(fingerprints, "KEY_MEMBERS", 50)
     rng = random.Random(radius)
     base = [rng.getrandbits(128) for _ in range(6)]
     values = [rng.choice(base) ^ sum(1 << i for i in rng.sample(range(128), rng.randint(0, radius + 2))) for _ in range(400)]
     table = spark.createDataFrame([(f"{v:032x}",) for v in values] + [(None,)], "fingerprint string")
-    found = fingerprints.count_within_radius(table, table.limit(60), radius).collect()
+    found = fingerprints.count_within_radius(table, table.limit(60), radius, flips).collect()
     assert len(found) == len(set(values[:60]))
     for r in found:
         assert r["n_within_radius"] == sum((int(r["fingerprint"], 16) ^ v).bit_count() <= radius for v in values)
@@ -252,3 +252,62 @@ def test_empty_tables(spark):
     for found in (near_duplicates.find_near_duplicates(empty), substrings.remove_repeats(empty), mixing.plan_mix(empty),
                   fingerprints.compare_with_neighbours(empty), licenses.find_licenses(empty)):
         assert found.count() == 0
+
+
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    """Nulls, repeated rows, a very long text, and columns that bear the operators' own names."""
+    rng = random.Random(9)
+    long = _text(rng, 150_000)
+    rows = [(1, _text(rng, 90), "en", "a"), (2, long, "en", "a"), (3, None, None, None), (4, "", "en", "b"), (None, "x y", "en", "a")]
+    names = ["kept", "_words", "copies", "data", "spans", "size", "n_words", "labels", "n_tokens", "stratum", "place", "tag"]
+    table = spark.createDataFrame([*rows, rows[0], rows[2]], SCHEMA)
+    return table.select("*", *[F.lit(f"own {name}").alias(name) for name in names])
+
+
+def test_clashing_names_and_odd_rows(spark, odd_docs):
+    labels = spark.createDataFrame([(1, 1, 0), (None, 1, 1)], "doc_id long, quality int, toxic int")
+    results = {
+        "quality": (quality.judge_quality(odd_docs, labels), {"kept", "n_words"}),
+        "mix": (mixing.plan_mix(odd_docs, keep=True), {"copies"}),
+        "repeats": (substrings.remove_repeats(odd_docs), {"kept"}),
+        "licenses": (licenses.find_licenses(odd_docs), {"labels", "n_words"}),
+    }
+    for name, (found, replaced) in results.items():
+        assert len(found.columns) == len(set(found.columns)), name
+        rows = found.collect()
+        assert len(rows) == odd_docs.count(), name
+        for column in {"_words", "copies", "data", "spans", "size", "stratum", "place", "tag"} - replaced:
+            assert {r[column] for r in rows} == {f"own {column}"}, (name, column)
+
+
+def test_cuts_keep_characters_whole():
+    data = "ab\ufffdé日z".encode()
+    assert substrings.cut_spans(data, [(6, 2)], whole_chars=True) == ("ab\ufffdz".encode(), 1)
+    assert substrings.cut_spans(data, [(6, 2)])[0] == data[:6] + data[8:]
+
+
+def test_pipeline_runs_all_stages(spark, tmp_path):
+    _tokenizer("byte_bpe_multi_50k.tiktoken")
+    rng = random.Random(12)
+    passage = "This passage \ufffd of more than fifty bytes stands in several documents. "
+    texts = [_text(rng, 120) for _ in range(12)]
+    texts += [texts[0], texts[1] + " end", passage + _text(rng, 80), _text(rng, 80) + passage, "too short", None]
+    docs = [(i, t, "en", "ab"[i % 2], len(t or "")) for i, t in enumerate(texts)]
+    for name, rows, schema in (("documents", docs, SCHEMA + ", n_chars long"),
+                               ("labels", [(0, 1, 0)], "doc_id long, quality int, toxic int")):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    kept = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    left = []
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == (SCHEMA.replace(" long", "").replace(" string", "") + ", n_chars").split(", ")
+        left.append({r["doc_id"]: r["text"] for r in kept.collect()})
+    assert set(left[0]) == set(range(16)) and set(left[1]) == set(range(16)) - {12, 13}
+    assert left[2][14] == texts[14] and passage[:50] not in left[2][15] and len(left[2][15]) > 300
+    ids = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert ids and {r["doc_id"] for r in ids} <= set(left[2])
+    empty = tmp_path / "empty"
+    for name in ("documents", "labels"):
+        spark.read.parquet(str(tmp_path / f"{name}.parquet")).limit(0).write.parquet(str(empty / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(empty)).count() == 0

@@ -96,11 +96,12 @@ def plan_mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source
 
     Returns ``doc_id``, ``size`` (words of the text; null texts 0), ``source_size``, ``target`` and ``copies``
     (0 to ``most``), or with ``keep`` all of ``docs`` and ``copies``. Rows with the same id and text share one place
-    and are taken alike; every row is kept. Reruns give the same mix.
+    and are taken alike; every row is kept. Reruns give the same mix. A column of the table that is called ``copies``
+    is replaced.
     """
     place: Column = F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.coalesce(F.col(text), F.lit(""))), 64 - PLACE_BITS)
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
-    measured = docs.select(F.struct(*[F.col(f"`{c}`") for c in (docs.columns if keep else [doc_id])]).alias("doc"),
+    measured = docs.select(F.struct(*[F.col(f"`{c}`") for c in (docs.columns if keep else [doc_id]) if c != "copies"]).alias("doc"),
                            F.col(source).alias("source"), size.alias("size"), place.alias("place"))
     measured = _written(measured, "document-sizes")
     targets = _written(source_targets(measured.groupBy("source").agg(F.sum("size").alias("source_size")),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 #: How a text is divided before encoding: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces and checked token pairs remembered per worker before the memory is emptied.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 #: Longer pieces are encoded each time, so that the memory stays small.
 REMEMBERED_BYTES = 64
 
