@@ -43,9 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 50 bytes or more that an earlier one has; characters cut in two go as well."""
-    kept = substrings.remove_repeats(docs).withColumn("text", F.when(
-        F.col("text").isNotNull() & (F.col("n_removed") > 0), F.regexp_replace(
-            F.make_valid_utf8(F.col("kept").cast("string")), "�", "")).otherwise(F.col("text")))
+    kept = substrings.remove_repeats(docs, whole_chars=True).withColumn("text", F.when(
+        F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text")))
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
