@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipwise.operators import features as feat
+from tipwise.operators import shift
 from tipwise.plans.tables import Inputs
 from tipwise.session import new_run_dir
 from tipwise.sources.schemas import DEFAULT_TIP_RATE, FEATURE_COLUMNS
@@ -84,6 +85,14 @@ def all_features(spark: SparkSession, data_dir: str, path: str | None = None) ->
     return written
 
 
+def feature_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature: how far the orders to be predicted differ from the labelled ones that a model learns from."""
+    targets = Inputs(spark, data_dir).template_in.select("order_id").distinct().withColumn("target", F.lit(True))
+    rows = (all_features(spark, data_dir).join(targets, "order_id", "left")
+            .select(*FEATURE_COLUMNS, F.col("tip").isNotNull().alias("train"), F.coalesce("target", F.lit(False)).alias("target")))
+    return shift.feature_shift(rows.where("train or target"), FEATURE_COLUMNS)
+
+
 def check_grain(features: DataFrame, orders: DataFrame) -> None:
     """Fail when the feature table does not have exactly one row per valid order."""
     got = features.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("order_id").alias("k")).first()

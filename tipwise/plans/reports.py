@@ -13,11 +13,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipwise.operators import catalogue
+from tipwise.operators import catalogue, cohorts
 from tipwise.operators import features as feat
 from tipwise.operators import history
 from tipwise.operators import labels as labels_ops
 from tipwise.operators import metrics
+from tipwise.operators import product_effect
 from tipwise.operators import rates
 from tipwise.plans.tables import Inputs
 from tipwise.session import new_run_dir
@@ -256,6 +257,18 @@ def monthly_catalogue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.monthly_catalogue_report(t.lines_with_orders, t.labels)
 
 
+def customer_cohort_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the tip rate moves because customers stay or because newer ones tip differently."""
+    t = Inputs(spark, data_dir)
+    return cohorts.customer_cohort_tips(t.orders, t.labels)
+
+
+def product_tip_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often the same customers tip when a product is in the basket."""
+    t = Inputs(spark, data_dir)
+    return product_effect.product_tip_effect(t.lines_in, t.labelled)
+
+
 # ---------------------------------------------------------------- label histories and scores
 
 def user_tip_lags(spark: SparkSession, data_dir: str, n_lags: int = 10) -> DataFrame:

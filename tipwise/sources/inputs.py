@@ -81,6 +81,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     return read_declared(spark, input_path(data_dir, name, fmt), schemas.INPUTS[name], fmt)
 
 
+def order_fault() -> Column:
+    """What an order row without a customer or a date lacks."""
+    return (F.when(F.col("user_id").isNull() & F.col("order_date").isNull(), F.lit("null user_id and order_date"))
+            .when(F.col("user_id").isNull(), F.lit("null user_id"))
+            .otherwise(F.lit("null order_date")))
+
+
 def conform_orders(orders: DataFrame) -> Conformed:
     """Valid orders: rows with non-null user_id and order_date, exact repeats once.
 
@@ -90,10 +97,7 @@ def conform_orders(orders: DataFrame) -> Conformed:
     """
     ok = F.col("user_id").isNotNull() & F.col("order_date").isNotNull()
     valid = orders.filter(ok).dropDuplicates(["order_id"])
-    reason = (F.when(F.col("user_id").isNull() & F.col("order_date").isNull(), F.lit("null user_id and order_date"))
-              .when(F.col("user_id").isNull(), F.lit("null user_id"))
-              .otherwise(F.lit("null order_date")))
-    rejected = orders.filter(~ok).distinct().withColumn("reason", reason)
+    rejected = orders.filter(~ok).distinct().withColumn("reason", order_fault())
     return Conformed(valid, rejected)
 
 
