@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,10 @@ DEFAULT_CONF = {
 }
 
 
+#: Folders handed out by ``new_run_dir`` in this process, in order.
+_run_dirs: list[str] = []
+
+
 def build_session(master: str | None = None, app_name: str = "tipwise",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Get or create a session with adaptive execution and skew-join handling on.
@@ -57,12 +63,33 @@ def scratch_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder below the scratch root for one run."""
     root = scratch_root(spark).rstrip("/")
-    return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+    _run_dirs.append(f"{root}/{label}-{uuid.uuid4().hex[:12]}")
+    return _run_dirs[-1]
+
+
+@contextmanager
+def temporary_run_dirs(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends.
+
+    A DataFrame that a job returned may still read them, so write the result elsewhere inside the block.
+    """
+    start = len(_run_dirs)
+    try:
+        yield
+    finally:
+        for path in _run_dirs[start:]:
+            fs, hpath = _on_store(spark, path)
+            fs.delete(hpath, True)
+        del _run_dirs[start:]
+
+
+def _on_store(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, so that any store works, and the path as it wants it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Existence check through Hadoop's file system, so it works on any store."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _on_store(spark, path)
     return bool(fs.exists(hpath))
