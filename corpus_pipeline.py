@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tipwise.llm import mixing, near_duplicates, prefix_bpe, quality, substrings
-from tipwise.session import new_run_dir
+from tipwise.session import new_run_dir, temporary_run_dirs
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,10 +69,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents below ``sf_dir``, each written to the scratch folder and read by the next."""
+    """All stages over the documents below ``sf_dir``, each written to the scratch folder and read by the next.
+
+    A stage's own intermediate tables are removed once its documents are written.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         path = new_run_dir(spark, name.replace(" ", "-"))
-        stage(spark, docs, sf_dir).write.parquet(path)
+        with temporary_run_dirs(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
