@@ -152,9 +152,10 @@ def write_archives(pages: DataFrame, path: str) -> None:
     payload and the others refer to it; rows that repeat that id hold it too, and a null id counts as smallest.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    keyed = pages.select("page_id", "url", payload.alias("payload"), F.when(
-        F.length(payload) >= SHARED_BYTES, F.sha1(payload)).alias("digest"))
-    holders = keyed.where("digest is not null").groupBy("digest").agg(
+    # Short payloads refer to nothing; a key of their own deals them out evenly.
+    keyed = pages.select("page_id", "url", payload.alias("payload"), F.when(F.length(payload) >= SHARED_BYTES, F.sha1(payload))
+                         .otherwise(F.xxhash64("page_id", "url").cast("string")).alias("digest"))
+    holders = keyed.where(F.length("payload") >= SHARED_BYTES).groupBy("digest").agg(
         F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1 and holder is not null")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder")).alias("refers_to")
     rows = keyed.join(holders, "digest", "left").select("page_id", "url", "payload", refers_to)
