@@ -2,6 +2,7 @@
 
 import pytest
 
+from tipwise.operators import models
 from tipwise.plans import features, reports
 from tipwise.plans.tables import Inputs
 
@@ -30,3 +31,7 @@ def test_order_scan_prunes_columns_and_pushes_null_filters(spark, sf001):
     lines_plan = _plan(reports.department_monthly_tip_rate(spark, sf001))
     scan = [s for s in lines_plan.split("\n") if "basket_lines" in s and "FileScan" in s][0]
     assert "product_name" not in scan and "aisle:" not in scan
+
+
+def test_forest_does_not_store_a_node_id_per_row_and_tree(spark):
+    assert not models.forest_pipeline(["a"]).getStages()[-1].getCacheNodeIds()
