@@ -3,7 +3,7 @@
 import pytest
 
 from tipwise.operators import models
-from tipwise.plans import features, reports
+from tipwise.plans import features, reports, warehouse_jobs
 from tipwise.plans.tables import Inputs
 
 
@@ -35,3 +35,13 @@ def test_order_scan_prunes_columns_and_pushes_null_filters(spark, sf001):
 
 def test_forest_does_not_store_a_node_id_per_row_and_tree(spark):
     assert not models.forest_pipeline(["a"]).getStages()[-1].getCacheNodeIds()
+
+
+def test_product_lines_are_reduced_as_they_are_read(spark, tmp_path):
+    rows = [(1, "old name", 5), (2, "tea", 6), (1, "new name", 5), (None, "loose", 7), (2, None, 6)]
+    path = str(tmp_path / "basket_lines.parquet")
+    spark.createDataFrame(rows, "product_id bigint, product_name string, aisle_id bigint").coalesce(1).write.parquet(path)
+    products = warehouse_jobs.dim_product_by_key(spark, str(tmp_path))
+    assert sorted(map(tuple, products.collect())) == [(1, "old name", 5), (2, "tea", 6)]
+    first_step = [s for s in _plan(products).split("\n") if "Aggregate" in s][-1]
+    assert "HashAggregate" in first_step and "min(_row" in first_step
