@@ -151,7 +151,7 @@ def department_forecast_status(spark: SparkSession, data_dir: str, min_days: int
 
 def _department_forecasts(spark, data_dir, min_days, steps):
     t = Inputs(spark, data_dir)
-    pairs = t.lines.select("order_id", "department_id").distinct()
+    pairs = rates.order_departments(t.lines_in)
     per_dept = pairs.join(_orders_with_tips(t).select("order_id", "order_date", "tip"), "order_id")
     history = series.daily_tip_share(per_dept, ["department_id"])
     filled = series.forward_fill(history, "tip_share", "_model_input", ["department_id"], ts="day")
