@@ -3,7 +3,7 @@
 import pytest
 
 from tipwise.operators import models
-from tipwise.plans import features, reports, warehouse_jobs
+from tipwise.plans import features, reports, series_reports, warehouse_jobs
 from tipwise.plans.tables import Inputs
 
 
@@ -37,6 +37,12 @@ def test_forest_does_not_store_a_node_id_per_row_and_tree(spark):
     assert not models.forest_pipeline(["a"]).getStages()[-1].getCacheNodeIds()
 
 
+@pytest.mark.parametrize("report", [reports.department_monthly_tip_rate, series_reports.department_trend_fits])
+def test_lines_join_orders_once_for_their_departments(spark, sf001, report):
+    joins = [s for s in _plan(report(spark, sf001)).split("\n") if "Join" in s and "LeftSemi" not in s]
+    assert len(joins) == 2  # orders with labels, and the result with departments
+
+
 def test_product_lines_are_reduced_as_they_are_read(spark, tmp_path):
     rows = [(1, "old name", 5), (2, "tea", 6), (1, "new name", 5), (None, "loose", 7), (2, None, 6)]
     path = str(tmp_path / "basket_lines.parquet")

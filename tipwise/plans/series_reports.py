@@ -191,7 +191,7 @@ def busy_week_trend_curves(spark: SparkSession, data_dir: str, min_orders: int =
 def department_trend_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear trend of every department's monthly tipped percentage, all fitted in one aggregate."""
     t = Inputs(spark, data_dir)
-    monthly = rates.department_monthly_tip_rate(t.labelled, t.lines)
+    monthly = rates.department_monthly_tip_rate(t.labelled, t.lines_in)
     staged = series.with_positions(monthly, ["department_id"], "time_period")
     return trend.linear_fit(staged, F.col("pos"), "tip_percentage", ["department_id"], min_points=3)
 
