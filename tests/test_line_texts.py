@@ -1,10 +1,12 @@
-"""Basket lines move without their texts."""
+"""Basket lines move without their texts, and an order's lines move together."""
 
 from __future__ import annotations
 
 import pytest
 
 from tests.frames import normalise
+from tipwise.operators import features as feat
+from tipwise.operators.sequence import running_item_sums
 from tipwise.sources import inputs, schemas
 
 # Made up for the test: repeats, missing values, two spellings of a name, and a line of an unknown order.
@@ -37,3 +39,30 @@ def test_numbered_lines_keep_every_distinct_line_and_every_rejected_one(tables):
     assert inputs.number_lines(lines, most_entries=2) is None
     assert rows_of(inputs.lines_with_orders(lines, orders, None)) == rows_of(
         inputs.lines_with_orders(lines, orders, inputs.number_lines(lines)))
+
+
+def test_nested_lines_give_the_features_of_single_lines(spark, tables):
+    lines, orders = tables
+    labels = spark.createDataFrame([(1, True), (2, False)], "order_id long, tip boolean")
+    flat = feat.label_lines(inputs.lines_with_orders(lines, orders, None), labels)
+    nested = feat.nest_lines(flat)
+    assert nested.count() == 2
+    for feature in (lambda x: feat.order_basket_stats(orders, x, with_line_count=True), lambda x: feat.user_basket_stats(orders, x),
+                    feat.order_dept_tip_rate, feat.order_aisle_tip_rate, feat.user_product_tip_prob):
+        assert rows_of(feature(nested)) == rows_of(feature(flat))
+
+
+@pytest.mark.parametrize("keys", [[], ["user"]])
+def test_item_sums_carry_over_blocks(spark, keys):
+    """One user has most rows, so that it spans several blocks, some of which lack an item."""
+    data = [(0 if i % 10 else i, i, [i % 3, i % 3, 7 if i > 150 else i % 5], float(i % 2)) for i in range(200)]
+    rows = spark.createDataFrame(data, "user long, at long, items array<long>, y double")
+    got = {(r["at"], r["item"]): (r["n"], r["n_before"], r["y_before"])
+           for r in running_item_sums(rows, keys, ["at"], "items", "y").collect()}
+    want = {}
+    for user, at, items, _ in data:
+        earlier = [(x, y) for u, a, xs, y in data for x in xs if a < at and (not keys or u == user)]
+        for item in items:
+            same = [y for x, y in earlier if x == item]
+            want[at, item] = (items.count(item), len(same), sum(same))
+    assert got == want

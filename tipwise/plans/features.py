@@ -13,14 +13,14 @@ from tipwise.sources.schemas import DEFAULT_TIP_RATE, FEATURE_COLUMNS
 
 
 def stage_line_context(t: Inputs) -> DataFrame:
-    """Write the labelled line context once to a fresh scratch folder and read it back.
+    """Write the labelled line context once to a fresh scratch folder, a row per order, and read it back.
 
     Six feature parts consume the deduplicated, joined lines; reading one
     written table replaces re-deriving it per part and cuts the lineage, so
     a lost executor never recomputes the line deduplication.
     """
     path = new_run_dir(t.spark, "line-context")
-    t.line_context.write.mode("overwrite").parquet(path)
+    feat.nest_lines(t.line_context).write.mode("overwrite").parquet(path)
     return t.spark.read.parquet(path)
 
 
@@ -36,8 +36,7 @@ def feature_table(t: Inputs, stage_lines: bool = True) -> DataFrame:
     """
     orders = t.orders
     ctx = stage_line_context(t) if stage_lines else t.line_context
-    line_cols = [f.name for f in t.lines_in.schema.fields]
-    basket = feat.order_basket_stats(orders, ctx.select(*line_cols), with_line_count=True)
+    basket = feat.order_basket_stats(orders, ctx, with_line_count=True)
     # Rates come back only for orders with a defined rate; defaults are placed below.
     dept = feat.order_dept_tip_rate(ctx, every_order=False)
     aisle = feat.order_aisle_tip_rate(ctx, every_order=False)

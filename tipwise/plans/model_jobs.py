@@ -93,9 +93,10 @@ ROWS_PER_TASK, MOST_TASKS = 5_000, 2_000
 
 def known_at_order(t: Inputs) -> DataFrame:
     """Every labelled order with its label and ``KNOWN_AT_ORDER``, -1 standing for what there is not."""
-    lines = stage_line_context(t)
+    baskets = stage_line_context(t)
+    lines = feat.unnest_lines(baskets)
     parts = [
-        feat.order_basket_stats(t.orders, lines), feat.order_calendar_features(t.orders),
+        feat.order_basket_stats(t.orders, baskets), feat.order_calendar_features(t.orders),
         feat.order_dept_tip_rate_strict(lines),
         history.history_at_order(t.orders, lines, t.labels, with_last_moment=True).drop("user_id"),
     ]
