@@ -7,9 +7,14 @@ import os
 from pyspark.sql import functions as F
 
 from tipwise import session
+from tipwise.operators import product_effect
 from tipwise.plans import features
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_feature_table_is_all_that_is_left_in_the_scratch_folder(spark, sf001):
     root = session.scratch_root(spark).removeprefix("file:")
     before = set(os.listdir(root))
@@ -31,3 +36,12 @@ def test_staging_restores_the_settings_and_sizes_the_shuffles(spark, monkeypatch
     assert session.stage(spark, "test", make, spark.range(95)).count() == 7
     assert inside == ["10", "true"]
     assert [spark.conf.get(k) for k in keys] == before
+
+
+def test_products_bought_get_partitions_by_the_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 10)
+    lines = spark.range(95).select((F.col("id") % 50).alias("order_id"), (F.col("id") % 3).alias("product_id"))
+    labelled = spark.range(50).select(F.col("id").alias("order_id"), (F.col("id") % 4).alias("user_id"), (F.col("id") % 2 == 0).alias("tip"))
+    effect = product_effect.product_tip_effect(lines, labelled)
+    assert _plan(effect).count(", 10), REPARTITION_BY_NUM") == 2
+    assert effect.count() == 3
