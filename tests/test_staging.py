@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tipwise import session
-from tipwise.operators import product_effect
+from tipwise.operators import product_effect, rates
 from tipwise.plans import features
 
 
@@ -45,3 +45,11 @@ def test_products_bought_get_partitions_by_the_number_of_lines(spark, monkeypatc
     effect = product_effect.product_tip_effect(lines, labelled)
     assert _plan(effect).count(", 10), REPARTITION_BY_NUM") == 2
     assert effect.count() == 3
+
+
+def test_department_pairs_get_partitions_by_the_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 10)
+    lines = spark.range(95).select((F.col("id") % 50).alias("order_id"), (F.col("id") % 3).alias("department_id"))
+    pairs = rates.order_departments(lines)
+    assert "hashpartitioning(order_id" in _plan(pairs) and ", 10)" in _plan(pairs)
+    assert pairs.count() == 95
