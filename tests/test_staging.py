@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tipwise import session
 from tipwise.operators import product_effect, rates
-from tipwise.plans import features
+from tipwise.plans import features, series_reports
+from tipwise.plans.tables import Inputs
 
 
 def _plan(df) -> str:
@@ -53,3 +54,10 @@ def test_department_pairs_get_partitions_by_the_number_of_lines(spark, monkeypat
     pairs = rates.order_departments(lines)
     assert "hashpartitioning(order_id" in _plan(pairs) and ", 10)" in _plan(pairs)
     assert pairs.count() == 95
+
+
+def test_department_trends_get_partitions_by_the_number_of_lines(spark, sf001, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 1_000)
+    lines = Inputs(spark, sf001).lines_in.count()
+    plan = _plan(series_reports.department_trend_fits(spark, sf001))
+    assert f", {-(-lines // 1_000)}), REPARTITION_BY_NUM" in plan
