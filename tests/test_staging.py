@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
 from tipwise import session
 from tipwise.operators import product_effect, rates
-from tipwise.plans import features, series_reports
+from tipwise.plans import features, model_jobs, series_reports
 from tipwise.plans.tables import Inputs
 
 
@@ -61,3 +62,24 @@ def test_department_trends_get_partitions_by_the_number_of_lines(spark, sf001, m
     lines = Inputs(spark, sf001).lines_in.count()
     plan = _plan(series_reports.department_trend_fits(spark, sf001))
     assert f", {-(-lines // 1_000)}), REPARTITION_BY_NUM" in plan
+
+
+def _shuffle_files(spark) -> set[str]:
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+
+def test_backtest_forests_leave_no_shuffle_files_and_few_histograms(spark):
+    assert [model_jobs.training_tasks(n) for n in (4_999, 100_000)] == [1, 21]
+    assert model_jobs.training_tasks(10_000_000) <= 50
+    session.free_shuffle_files(spark)
+    before = _shuffle_files(spark)
+    numbers = spark.range(100).repartition(4, "id")
+    assert len(numbers.collect()) == 100 and _shuffle_files(spark) - before
+    del numbers
+    deadline = time.monotonic() + 30
+    while _shuffle_files(spark) - before and time.monotonic() < deadline:
+        # Spark's listeners may hold on to the last query for a moment.
+        session.free_shuffle_files(spark)
+        time.sleep(0.2)
+    assert not _shuffle_files(spark) - before
