@@ -45,6 +45,9 @@ def test_tip_prediction_keeps_template_whole(spark, sf001):
     assert [r["row_index"] for r in filled] == sorted(r["row_index"] for r in filled)
     assert any(r["tip"] is None for r in filled)
     assert os.path.isdir(os.path.join(out, "features"))
+    written = spark.read.option("header", True).csv(os.path.join(out, "features"))
+    assert len(written.columns) == 32 and written.count() == reports.conform_orders(spark, sf001).count()
+    assert all(f.endswith(".csv.gz") for f in os.listdir(os.path.join(out, "features")) if f.startswith("part-"))
 
 
 def test_backtest_beats_twice_last_value_rmse(spark, sf001):
